@@ -39,16 +39,26 @@ def _sources(spark: SparkSession, folder: str) -> X.Sources:
     return X.load_sources(spark, folder)
 
 
+def _delivered(spark: SparkSession, folder: str) -> X.Sources:
+    return X.load_sources(spark, folder, drop_ghosts=False)
+
+
 def _prepared(spark: SparkSession, folder: str) -> CO.Prepared:
     return CO.prepare(_sources(spark, folder))
 
 
+ADDRESS_ARRAY = (
+    "array<struct<date_debut:date,date_fin:date,ligne_adresse:string,code_postal:string,"
+    "ville:string,pays:string,type_adresse:string>>"
+)
+
+
 def _resources(spark: SparkSession, folder: str, **parts) -> DataFrame:
     p = _prepared(spark, folder)
     base = CO.consolidate_patients(p, **parts)
     for column, kind in (
         ("ipp_anciens", "array<string>"),
-        ("adresses", FH_ADDRESS_ARRAY),
+        ("adresses", ADDRESS_ARRAY),
         ("opposition", "boolean"),
     ):
         if column not in base.columns:
@@ -56,11 +66,6 @@ def _resources(spark: SparkSession, folder: str, **parts) -> DataFrame:
     return FH.fhir_patient(base, REPORT_DATE)
 
 
-FH_ADDRESS_ARRAY = (
-    "array<struct<date_debut:date,date_fin:date,ligne_adresse:string,code_postal:string,"
-    "ville:string,pays:string,type_adresse:string>>"
-)
-
 
 # Sources and sinks -----------------------------------------------------------
 
@@ -360,12 +365,12 @@ def run_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, missing and distinct values of every extract column."""
-    return PR.source_quality_profile(_sources(spark, folder))
+    return PR.source_quality_profile(_delivered(spark, folder))
 
 
 def source_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch estimates of distinct values of every extract column."""
-    return PR.source_distinct_approx(_sources(spark, folder))
+    return PR.source_distinct_approx(_delivered(spark, folder))
 
 
 def date_format_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -138,15 +138,18 @@ def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet
     raise ValueError(f"unknown extract format {fmt!r}")
 
 
-def load_sources(spark: SparkSession, folder: str, fmt: str = "parquet") -> Sources:
+def load_sources(
+    spark: SparkSession, folder: str, fmt: str = "parquet", drop_ghosts: bool = True
+) -> Sources:
     """Load the four extracts as a named bundle, checking required columns by name.
 
-    The ghost column of the patients extract is dropped.
+    The ghost column of the patients extract is dropped unless ``drop_ghosts``
+    is off (profiles describe the extracts as delivered).
     """
     frames = {}
     for name, table in TABLES.items():
         df = check_required(name, read_table(spark, folder, table, fmt), REQUIRED_COLUMNS[name])
-        if name == "patients":
+        if name == "patients" and drop_ghosts:
             df = drop_ghost_columns(df)
         frames[name] = df
     return Sources(**frames)
