@@ -239,12 +239,6 @@ TYPED_OBJECTIONS_SQL = _with(TYPED_OBJECTIONS) + " SELECT * FROM tob"
 DROP_GHOST_COLUMNS_SQL = (
     "SELECT ipp, nom_naissance, nom_usuel, prenoms, date_naissance, sexe, date_deces, date_fin_validite FROM patients"
 )
-CSV_SCAN_STRINGS_SQL = (
-    "SELECT nullif(ipp, '') AS ipp, nullif(nom_naissance, '') AS nom_naissance, nullif(nom_usuel, '') AS nom_usuel, "
-    "nullif(prenoms, '') AS prenoms, nullif(date_naissance, '') AS date_naissance, nullif(sexe, '') AS sexe, "
-    "nullif(date_deces, '') AS date_deces, nullif(date_fin_validite, '') AS date_fin_validite, "
-    "nullif(_c8, '') AS _c8 FROM patients"
-)
 LOAD_SOURCES_SQL = """
 SELECT 'patients' AS source, count(*) AS rows, CAST(8 AS INTEGER) AS columns FROM patients
 UNION ALL SELECT 'identifiants', count(*), CAST(4 AS INTEGER) FROM identifiants_ipp

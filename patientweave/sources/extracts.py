@@ -85,22 +85,6 @@ def csv_scan_strings(spark: SparkSession, path: str, multi_line: bool = True) ->
     )
 
 
-def write_csv_strings(df: DataFrame, path: str) -> None:
-    """Write a table as UTF-8 CSV with a header, every field quoted, inner quotes
-    doubled, values untrimmed and nulls as empty fields; replaces the folder."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("quoteAll", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
-
-
 def ghost_columns(columns: list[str]) -> list[str]:
     """Columns a trailing header comma leaves behind: blank names, or ``_c`` and digits."""
     return [c for c in columns if not c.strip() or _GHOST_NAME.match(c)]
