@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     as_of = dt.date.fromisoformat(args.as_of) if args.as_of else dt.date.today()
     spark = SparkSession.builder.appName("patient-index").getOrCreate()
     apply_cluster_settings(spark)
-    sources = load_sources(spark, args.input, fmt=args.format)
+    sources = load_sources(spark, args.input, fmt=args.format, spread=True)
     counts = patient_index_build(
         spark, sources, args.output, as_of, args.system, args.extension_url, args.single_file
     )

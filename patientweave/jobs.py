@@ -35,12 +35,18 @@ from patientweave.streaming import objections as ST
 REPORT_DATE = dt.date(2025, 1, 1)
 
 
-def _sources(spark: SparkSession, folder: str) -> X.Sources:
+def _raw(spark: SparkSession, folder: str) -> X.Sources:
+    """Extracts as scanned, for jobs that are a single projection."""
     return X.load_sources(spark, folder)
 
 
+def _sources(spark: SparkSession, folder: str) -> X.Sources:
+    """Extracts spread over the cores when they come in few splits."""
+    return X.load_sources(spark, folder, spread=True)
+
+
 def _delivered(spark: SparkSession, folder: str) -> X.Sources:
-    return X.load_sources(spark, folder, drop_ghosts=False)
+    return X.load_sources(spark, folder, drop_ghosts=False, spread=True)
 
 
 def _prepared(spark: SparkSession, folder: str) -> CO.Prepared:
@@ -73,7 +79,7 @@ def _resources(spark: SparkSession, folder: str, **parts) -> DataFrame:
 def load_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Load the four extracts with required-column checks; rows and required
     columns found per source."""
-    return X.source_summary(_sources(spark, folder))
+    return X.source_summary(_raw(spark, folder))
 
 
 def drop_ghost_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,47 +115,47 @@ def sink_rejects_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Patient dates parsed from the four accepted spellings."""
-    return T.normalized_dates(_sources(spark, folder).patients)
+    return T.normalized_dates(_raw(spark, folder).patients)
 
 
 def normalize_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Patient sex mapped onto male, female or unknown."""
-    return T.normalized_gender(_sources(spark, folder).patients)
+    return T.normalized_gender(_raw(spark, folder).patients)
 
 
 def normalize_tristate(spark: SparkSession, folder: str) -> DataFrame:
     """Objection answers as true, false or unknown."""
-    return T.normalized_objection(_sources(spark, folder).opposition)
+    return T.normalized_objection(_raw(spark, folder).opposition)
 
 
 def normalize_family_names(spark: SparkSession, folder: str) -> DataFrame:
     """Birth and usual names in trimmed upper case."""
-    return T.normalized_family_names(_sources(spark, folder).patients)
+    return T.normalized_family_names(_raw(spark, folder).patients)
 
 
 def normalize_name_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Given-name lists parsed and cleaned in order."""
-    return T.normalized_given_names(_sources(spark, folder).patients)
+    return T.normalized_given_names(_raw(spark, folder).patients)
 
 
 def normalize_status(spark: SparkSession, folder: str) -> DataFrame:
     """Identifier statuses without case or accent differences."""
-    return T.normalized_status(_sources(spark, folder).identifiants)
+    return T.normalized_status(_raw(spark, folder).identifiants)
 
 
 def typed_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Every patient row typed and cleaned."""
-    return T.typed_patients(_sources(spark, folder).patients)
+    return T.typed_patients(_raw(spark, folder).patients)
 
 
 def typed_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Every address row typed and cleaned."""
-    return T.typed_addresses(_sources(spark, folder).adresses)
+    return T.typed_addresses(_raw(spark, folder).adresses)
 
 
 def typed_objections(spark: SparkSession, folder: str) -> DataFrame:
     """Every objection row typed and cleaned."""
-    return T.typed_objections(_sources(spark, folder).opposition)
+    return T.typed_objections(_raw(spark, folder).opposition)
 
 
 # Identity --------------------------------------------------------------------

@@ -2,8 +2,8 @@
 
 Counts of distinct things are written as two aggregations (group by the thing,
 then by its owner), each with map-side partial aggregation, so a hot owner or a
-hot value is reduced before it is shuffled. Approximate variants use
-HyperLogLog sketches, merged across tasks.
+hot value is reduced before it is shuffled. The approximate column profile
+uses HyperLogLog sketches, merged across tasks.
 """
 
 from __future__ import annotations
@@ -34,9 +34,10 @@ DATE_COLUMNS = (
     ("opposition_recherche", "opposition", "date_recueil"),
 )
 
-# Relative standard deviation of the distinct-count sketches: 1%, so a 5%
-# error is a five-sigma event.
-SKETCH_RSD = 0.01
+# Size of the distinct-count sketches: 2^14 HyperLogLog buckets, a relative
+# standard error of about 0.8%, so a 5% error is a six-sigma event. Small
+# cardinalities are counted exactly while the sketch is still a list.
+SKETCH_LG_K = 14
 
 
 def _long_values(sources: Sources, all_columns: dict[str, list[str]] | None = None) -> DataFrame:
@@ -67,11 +68,15 @@ def source_quality_profile(sources: Sources) -> DataFrame:
     )
 
 
-def source_distinct_approx(sources: Sources, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Per column of every extract: a sketch estimate of distinct trimmed values."""
+def source_distinct_approx(sources: Sources, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per column of every extract: a HyperLogLog estimate of distinct trimmed values.
+
+    Each task builds one small sketch per column and only sketches are shuffled,
+    so the cost does not grow with the number of distinct values.
+    """
     cells = _long_values(sources).select("source", "col", C.clean_text("value").alias("v"))
     return cells.groupBy("source", "col").agg(
-        F.approx_count_distinct("v", rsd).cast("double").alias("distinct_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("v", lg_k)).cast("double").alias("distinct_est")
     )
 
 
@@ -247,10 +252,12 @@ def duplicate_patient_groups(persons: DataFrame) -> DataFrame:
     )
 
 
-def distinct_patients_per_town(survivor_addresses: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Sketch estimate of distinct patients with an address in each town."""
-    return (
-        survivor_addresses.where(F.col("ville").isNotNull())
-        .groupBy("ville")
-        .agg(F.approx_count_distinct("ipp", rsd).cast("double").alias("patients_est"))
-    )
+def distinct_patients_per_town(survivor_addresses: DataFrame) -> DataFrame:
+    """Distinct patients with an address in each town, counted exactly.
+
+    Distinct (town, patient) pairs are formed first, with partial aggregation,
+    then counted per town. This is exact and cheaper than per-town sketches,
+    whose registers would be shuffled for every town and task.
+    """
+    pairs = survivor_addresses.where(F.col("ville").isNotNull()).select("ville", "ipp").distinct()
+    return pairs.groupBy("ville").agg(F.count(F.lit(1)).cast("double").alias("patients_est"))

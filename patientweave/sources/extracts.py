@@ -122,19 +122,42 @@ def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet
     raise ValueError(f"unknown extract format {fmt!r}")
 
 
+def spread_small_input(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Spread a table read from fewer file splits than there are cores.
+
+    A scan has one task per split, so an extract delivered as one or two large
+    row groups would be cleaned, joined and pre-aggregated by one task. Such an
+    input is at most splits x ``spark.sql.files.maxPartitionBytes`` in size, so
+    a round-robin shuffle of it is bounded and skew-free. Inputs with at least
+    one split per core keep their scan partitioning and pay no shuffle.
+    """
+    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def load_sources(
-    spark: SparkSession, folder: str, fmt: str = "parquet", drop_ghosts: bool = True
+    spark: SparkSession,
+    folder: str,
+    fmt: str = "parquet",
+    drop_ghosts: bool = True,
+    spread: bool = False,
 ) -> Sources:
     """Load the four extracts as a named bundle, checking required columns by name.
 
     The ghost column of the patients extract is dropped unless ``drop_ghosts``
-    is off (profiles describe the extracts as delivered).
+    is off (profiles describe the extracts as delivered). ``spread`` applies
+    ``spread_small_input`` to each extract, for plans whose first stage does
+    more than a projection.
     """
     frames = {}
     for name, table in TABLES.items():
         df = check_required(name, read_table(spark, folder, table, fmt), REQUIRED_COLUMNS[name])
         if name == "patients" and drop_ghosts:
             df = drop_ghost_columns(df)
+        if spread:
+            df = spread_small_input(df)
         frames[name] = df
     return Sources(**frames)
 
