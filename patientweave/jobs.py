@@ -26,7 +26,7 @@ from patientweave.operators import survivorship as S
 from patientweave.operators import typed as T
 from patientweave.plans import batch_job as B
 from patientweave.plans import consolidate as CO
-from patientweave.session import run_dir
+from patientweave.session import fixed_dir, run_dir
 from patientweave.sources import extracts as X
 from patientweave.sources import sinks
 from patientweave.streaming import objections as ST
@@ -467,11 +467,10 @@ def patient_index_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_rerunnable(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish twice into the same folders and report what they hold."""
-    out = run_dir(spark, "publish")
-    src = _sources(spark, folder)
-    B.patient_index_build(spark, src, out, REPORT_DATE)
-    return B.publish_rerunnable(spark, src, out, REPORT_DATE)
+    """Publish into the fixed folders of this input, replacing any earlier or
+    stopped run there, and report what they hold."""
+    out = fixed_dir(spark, "publish", folder)
+    return B.publish_rerunnable(spark, _sources(spark, folder), out, REPORT_DATE)
 
 
 def _objection_file_glob() -> str:

@@ -113,29 +113,26 @@ def _resolve_cycles(edges: DataFrame, n: int) -> DataFrame:
     cycle_flag = on_cycle.select("ipp", F.lit(True).alias("on_cycle"))
 
     # Binary search of the tail: largest number of steps that stays off the cycle.
-    search = _checkpoint(
-        edges.select("ipp").join(cycle_flag, "ipp", "left").select(
-            "ipp",
-            F.col("ipp").alias("cur"),
-            F.lit(0).cast("long").alias("tail"),
-            F.coalesce(F.col("on_cycle"), F.lit(False)).alias("start_on_cycle"),
-        )
+    # Each step reads one (already checkpointed) jump table once, so the steps
+    # form one plan that grows linearly and is checkpointed once at the end.
+    search = edges.select("ipp").join(cycle_flag, "ipp", "left").select(
+        "ipp",
+        F.col("ipp").alias("cur"),
+        F.lit(0).cast("long").alias("tail"),
+        F.coalesce(F.col("on_cycle"), F.lit(False)).alias("start_on_cycle"),
     )
     for k in range(levels - 1, -1, -1):
         table = jump[k].join(
             cycle_flag.select(F.col("ipp").alias("to"), "on_cycle"), "to", "left"
         ).select(F.col("ipp").alias("j_ipp"), F.col("to").alias("j_to"), F.col("on_cycle").alias("j_on"))
-        moved = search.join(table, F.col("cur") == F.col("j_ipp"), "inner").select(
+        stay = F.col("start_on_cycle") | F.col("j_on").isNotNull()
+        search = search.join(table, F.col("cur") == F.col("j_ipp"), "inner").select(
             "ipp",
-            F.when(F.col("start_on_cycle") | F.col("j_on").isNotNull(), F.col("cur"))
-            .otherwise(F.col("j_to"))
-            .alias("cur"),
-            F.when(F.col("start_on_cycle") | F.col("j_on").isNotNull(), F.col("tail"))
-            .otherwise(F.col("tail") + F.lit(2**k))
-            .alias("tail"),
+            F.when(stay, F.col("cur")).otherwise(F.col("j_to")).alias("cur"),
+            F.when(stay, F.col("tail")).otherwise(F.col("tail") + F.lit(2**k)).alias("tail"),
             "start_on_cycle",
         )
-        search = _checkpoint(moved)
+    search = _checkpoint(search)
     tails = search.select(
         "ipp", F.when(F.col("start_on_cycle"), F.lit(0)).otherwise(F.col("tail") + 1).alias("tail")
     )

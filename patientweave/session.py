@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -52,6 +53,13 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/patientweave/{purpose}/{uuid.uuid4().hex}"
 
 
+def fixed_dir(spark: SparkSession, purpose: str, key: str) -> str:
+    """The same folder under the shared root for every run of one job on one
+    input, so a rerun replaces the previous run's outputs."""
+    digest = hashlib.sha256(key.encode("utf-8")).hexdigest()[:20]
+    return f"{shared_dir(spark)}/patientweave/{purpose}/{digest}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable, reading the cluster's setting."""
     shared_dir(spark)
