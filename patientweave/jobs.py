@@ -49,8 +49,10 @@ def _delivered(spark: SparkSession, folder: str) -> X.Sources:
     return X.load_sources(spark, folder, drop_ghosts=False, spread=True)
 
 
-def _prepared(spark: SparkSession, folder: str) -> CO.Prepared:
-    return CO.prepare(_sources(spark, folder))
+def _prepared(spark: SparkSession, folder: str, shared: bool = False) -> CO.Prepared:
+    """Typed extracts and identity tables; ``shared`` materialises the registry
+    for plans that read it in several branches."""
+    return CO.prepare(_sources(spark, folder), materialize=shared)
 
 
 ADDRESS_ARRAY = (
@@ -60,7 +62,7 @@ ADDRESS_ARRAY = (
 
 
 def _resources(spark: SparkSession, folder: str, **parts) -> DataFrame:
-    p = _prepared(spark, folder)
+    p = _prepared(spark, folder, shared=True)
     base = CO.consolidate_patients(p, **parts)
     for column, kind in (
         ("ipp_anciens", "array<string>"),
@@ -104,7 +106,7 @@ def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:
 def sink_rejects_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the reject ledger as CSV with a header and return it read back."""
     src = _sources(spark, folder)
-    ledger = R.reject_ledger(I.registry_latest_row(src.identifiants), src.opposition, src.identifiants)
+    ledger = R.reject_ledger(I.registry_latest_row(src.identifiants), src.opposition)
     path = run_dir(spark, "sink_rejects_csv")
     sinks.write_rejects_csv(ledger, path)
     return sinks.read_rejects_csv(spark, path)
@@ -244,22 +246,22 @@ def consolidate_objections(spark: SparkSession, folder: str) -> DataFrame:
 
 def consolidate_patients(spark: SparkSession, folder: str) -> DataFrame:
     """One consolidated row per active patient."""
-    return CO.consolidated(_prepared(spark, folder))
+    return CO.consolidated(_prepared(spark, folder, shared=True))
 
 
 def enrich_records(spark: SparkSession, folder: str) -> DataFrame:
     """What each active patient carries."""
-    return CO.enrich_records(_prepared(spark, folder))
+    return CO.enrich_records(_prepared(spark, folder, shared=True))
 
 
 def research_objection_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Each active patient's latest research objection across its identifiers."""
-    return CO.research_objection_latest(_prepared(spark, folder))
+    return CO.research_objection_latest(_prepared(spark, folder, shared=True))
 
 
 def research_usable_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Active patients whose latest answer is an explicit no-objection."""
-    return CO.research_usable_patients(_prepared(spark, folder))
+    return CO.research_usable_patients(_prepared(spark, folder, shared=True))
 
 
 def validity_flag(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,13 +320,13 @@ def orphan_identifiers(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_children(spark: SparkSession, folder: str) -> DataFrame:
     """Objection rows on identifiers unknown to the registry."""
     src = _sources(spark, folder)
-    return R.orphan_children(src.opposition, src.identifiants)
+    return R.orphan_children(src.opposition, R.registered_identifiers(src.identifiants))
 
 
 def reject_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The traced rejects with their reason."""
     src = _sources(spark, folder)
-    return R.reject_ledger(I.registry_latest_row(src.identifiants), src.opposition, src.identifiants)
+    return R.reject_ledger(I.registry_latest_row(src.identifiants), src.opposition)
 
 
 def _audit(p: CO.Prepared) -> DataFrame:
@@ -333,7 +335,7 @@ def _audit(p: CO.Prepared) -> DataFrame:
 
 def reject_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every dropped input row with its reason, silent drops included."""
-    return _audit(_prepared(spark, folder))
+    return _audit(_prepared(spark, folder, shared=True))
 
 
 def reject_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,23 +346,16 @@ def reject_rates(spark: SparkSession, folder: str) -> DataFrame:
     )
     names = F.create_map(*[F.lit(x) for pair in X.TABLES.items() for x in pair])
     sizes = sizes.select(names[F.col("name")].alias("source"), "source_rows")
-    return R.reject_rates(_audit(CO.prepare(src)), sizes)
+    return R.reject_rates(_audit(CO.prepare(src, materialize=True)), sizes)
 
 
 def run_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Patients and rejects of a run."""
-    p = _prepared(spark, folder)
     src = _sources(spark, folder)
-    kinds = (
-        CO.published_identifiers(p)
-        .select(F.lit(1).alias("patient"), F.lit(0).alias("reject"))
-        .unionByName(
-            R.reject_ledger(p.registry, src.opposition, src.identifiants).select(
-                F.lit(0).alias("patient"), F.lit(1).alias("reject")
-            )
-        )
-    )
-    return kinds.agg(
+    p = CO.prepare(src, materialize=True)
+    patients = CO.published_identifiers(p).select(F.lit(1).alias("patient"), F.lit(0).alias("reject"))
+    rejects = R.reject_ledger(p.registry, src.opposition).select(F.lit(0).alias("patient"), F.lit(1).alias("reject"))
+    return patients.unionByName(rejects).agg(
         F.coalesce(F.sum("patient"), F.lit(0)).cast("bigint").alias("patients"),
         F.coalesce(F.sum("reject"), F.lit(0)).cast("bigint").alias("rejects"),
     )
@@ -429,7 +424,7 @@ def duplicate_patient_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_patients_per_city_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct active patients with an address in each town."""
-    p = _prepared(spark, folder)
+    p = _prepared(spark, folder, shared=True)
     survivors = CO.consolidate_address_rows(p.addresses, p.crosswalk).join(
         CO.published_identifiers(p), "ipp", "left_semi"
     )
@@ -439,7 +434,7 @@ def distinct_patients_per_city_approx(spark: SparkSession, folder: str) -> DataF
 def recovered_child_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Child rows one-hop remapping loses that full chain resolution would place
     on a published patient."""
-    p = _prepared(spark, folder)
+    p = _prepared(spark, folder, shared=True)
     published = CO.published_identifiers(p)
     chains = M.merge_chain_resolution(p.registry).where(F.col("outcome") == "resolved")
     roots = chains.join(

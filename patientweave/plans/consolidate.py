@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from patientweave.operators import identity as I
 from patientweave.operators import survivorship as S
 from patientweave.operators import typed as T
+from patientweave.session import ensure_checkpoint_dir
 from patientweave.sources.extracts import Sources
 
 
@@ -31,9 +32,19 @@ class Prepared(NamedTuple):
     crosswalk: DataFrame
 
 
-def prepare(sources: Sources) -> Prepared:
-    """Type the extracts and build the latest-row registry and its crosswalk."""
+def prepare(sources: Sources, materialize: bool = False) -> Prepared:
+    """Type the extracts and build the latest-row registry and its crosswalk.
+
+    With ``materialize``, the registry (one row per identifier) is computed once
+    and checkpointed to the shared checkpoint folder before anything reads it.
+    Plans that read it in several branches then scan that small table instead
+    of re-reading and re-shuffling the identifier extract in each branch; each
+    branch prunes it differently, so Spark would not reuse one exchange for all.
+    """
     registry = I.registry_latest_row(sources.identifiants)
+    if materialize:
+        ensure_checkpoint_dir(sources.identifiants.sparkSession)
+        registry = registry.checkpoint(eager=True)
     return Prepared(
         patients=T.typed_patients(sources.patients),
         addresses=T.typed_addresses(sources.adresses),

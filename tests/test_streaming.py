@@ -52,7 +52,7 @@ def test_latest_objection_stream_survives_stop_and_restart(spark, odd_dir):
 
 def test_orphan_objection_stream_appends_each_reject_once(spark, odd_dir):
     src = load_sources(spark, odd_dir)
-    expected = spark_rows(R.orphan_children(src.opposition, src.identifiants))
+    expected = spark_rows(R.orphan_children(src.opposition, R.registered_identifiers(src.identifiants)))
     registered = R.registered_identifiers(src.identifiants)
 
     table = pq.read_table(os.path.join(odd_dir, "opposition_recherche.parquet"))
