@@ -122,17 +122,24 @@ def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet
     raise ValueError(f"unknown extract format {fmt!r}")
 
 
+# Inputs scanned in fewer splits than this may be spread over the cores; each
+# split holds at most spark.sql.files.maxPartitionBytes, so the shuffle that
+# spreads them is bounded by this many times that size.
+SPREAD_MAX_SPLITS = 16
+
+
 def spread_small_input(df: DataFrame, parallelism: int | None = None) -> DataFrame:
     """Spread a table read from fewer file splits than there are cores.
 
     A scan has one task per split, so an extract delivered as one or two large
-    row groups would be cleaned, joined and pre-aggregated by one task. Such an
-    input is at most splits x ``spark.sql.files.maxPartitionBytes`` in size, so
-    a round-robin shuffle of it is bounded and skew-free. Inputs with at least
-    one split per core keep their scan partitioning and pay no shuffle.
+    row groups would be cleaned, joined and pre-aggregated by one task. Only
+    inputs of fewer than ``SPREAD_MAX_SPLITS`` splits are spread, so the
+    round-robin shuffle is small, bounded and skew-free; larger inputs keep
+    their scan partitioning and pay no shuffle.
     """
     target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    splits = df.rdd.getNumPartitions()
+    if splits < min(target, SPREAD_MAX_SPLITS):
         return df.repartition(target)
     return df
 
