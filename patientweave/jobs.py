@@ -272,6 +272,11 @@ def validity_flag(spark: SparkSession, folder: str) -> DataFrame:
 # FHIR ------------------------------------------------------------------------
 
 
+def fhir_patient(spark: SparkSession, folder: str) -> DataFrame:
+    """Each active patient's Patient resource as a struct, ``ipp`` beside it."""
+    return _resources(spark, folder)
+
+
 def fhir_json(spark: SparkSession, folder: str) -> DataFrame:
     """Each Patient resource as compact JSON."""
     return FH.fhir_json(_resources(spark, folder))
