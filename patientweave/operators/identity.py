@@ -20,10 +20,13 @@ from patientweave.operators.typed import typed_registry
 def registry_latest_row(identifiants: DataFrame) -> DataFrame:
     """One registry row per trimmed identifier: the latest change wins (null dates
     last), then the smaller status, then the smaller target, nulls last."""
-    order = C.sort_key_date_desc(F.col("date_modification"))
-    order += C.sort_key_asc(F.col("statut")) + C.sort_key_asc(F.col("ipp_principal"))
+    order = [
+        F.col("date_modification").desc_nulls_last(),
+        F.col("statut").asc_nulls_last(),
+        F.col("ipp_principal").asc_nulls_last(),
+    ]
     typed = typed_registry(identifiants).where(F.col("ipp").isNotNull())
-    return first_per_group(typed, ["ipp"], order, ["statut", "ipp_principal", "date_modification"])
+    return first_per_group(typed, ["ipp"], order)
 
 
 def crosswalk_from_registry(registry: DataFrame) -> DataFrame:

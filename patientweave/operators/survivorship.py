@@ -1,58 +1,49 @@
 """Choosing one survivor per group, and nesting histories.
 
-Top-1-per-group is written as an aggregation: the minimum of a struct whose
-leading fields encode the ordering and whose last field carries the row. The
-minimum is associative, so Spark computes it partially on each map task before
-the shuffle; a key holding a third of all rows is reduced to one row per task
-before it moves, and no group is ever materialised whole.
+Top-1-per-group is a ``row_number() == 1`` window. Spark plans it with a
+partial group limit on each map task before the shuffle (``WindowGroupLimit``),
+so a key holding a third of all rows leaves each task as one row, and the final
+window never sees more rows per group than there are map tasks. Every column
+not in the ordering is appended as a last tie-breaker, so the survivor is the
+same under any partitioning or row order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patientweave.functions import clean as C
 from patientweave.operators.typed import ADDRESS_FIELDS, PERSON_COLUMNS
 
 
-def first_per_group(
-    df: DataFrame, keys: list[str], order: list[Column], payload: list[str]
-) -> DataFrame:
-    """One row per ``keys``: the row whose ``order`` fields are smallest.
-
-    ``order`` lists struct fields compared left to right (build them with
-    ``clean.sort_key_asc`` and ``clean.sort_key_date_desc``). Ties on every
-    order field go to the smallest payload, so the choice is deterministic.
-    """
-    fields = [o.alias(f"_k{i}") for i, o in enumerate(order)]
-    fields.append(F.struct(*[F.col(c) for c in payload]).alias("_row"))
-    winner = F.min(F.struct(*fields)).alias("_w")
-    return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w._row.{c}").alias(c) for c in payload])
+def first_per_group(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """One row per ``keys``: the first row by ``order`` (sort expressions such as
+    ``F.col("d").desc_nulls_last()``), ties broken by the other columns ascending."""
+    rest = [F.col(c).asc_nulls_last() for c in df.columns if c not in keys]
+    window = Window.partitionBy(*keys).orderBy(*order, *rest)
+    return df.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def person_order() -> list[Column]:
     """Survivor order among patient rows of one identifier: every person field
     ascending, nulls last, text by code point, lists element by element."""
-    order: list[Column] = []
-    for c in PERSON_COLUMNS:
-        order += C.sort_key_asc(F.col(c))
-    return order
+    return [F.col(c).asc_nulls_last() for c in PERSON_COLUMNS]
 
 
 def dedupe_by_key(typed_patients: DataFrame) -> DataFrame:
     """Exactly one cleaned patient row per identifier, with a fixed survivor."""
-    return first_per_group(typed_patients, ["ipp"], person_order(), list(PERSON_COLUMNS))
+    return first_per_group(typed_patients.select("ipp", *PERSON_COLUMNS), ["ipp"], person_order())
 
 
 def address_order() -> list[Column]:
     """Latest start first (nulls last), then end descending with nulls first,
     then line, postcode, town, country and type ascending, nulls last."""
-    order = C.sort_key_date_desc(F.col("date_debut"))
-    order += C.sort_key_date_desc(F.col("date_fin"), nulls_last=False)
-    for c in ("ligne_adresse", "code_postal", "ville", "pays", "type_adresse"):
-        order += C.sort_key_asc(F.col(c))
-    return order
+    return [
+        F.col("date_debut").desc_nulls_last(),
+        F.col("date_fin").desc_nulls_first(),
+        *[F.col(c).asc_nulls_last() for c in ("ligne_adresse", "code_postal", "ville", "pays", "type_adresse")],
+    ]
 
 
 ADDRESS_KEEP = (
@@ -69,10 +60,8 @@ ADDRESS_KEEP = (
 def dedupe_normalized_key(addresses: DataFrame) -> DataFrame:
     """One address per identifier and normalised street line; the latest entry wins
     and keeps its own spelling. Town, postcode, type and period are not compared."""
-    keyed = addresses.withColumn("cle", C.address_match_key("ligne_adresse"))
-    return first_per_group(keyed, ["ipp", "cle"], address_order(), list(ADDRESS_KEEP)).select(
-        "ipp", "cle", *ADDRESS_KEEP
-    )
+    keyed = addresses.select("ipp", C.address_match_key("ligne_adresse").alias("cle"), *ADDRESS_KEEP)
+    return first_per_group(keyed, ["ipp", "cle"], address_order())
 
 
 def nest_addresses(survivors: DataFrame) -> DataFrame:
@@ -88,17 +77,23 @@ def nest_history(typed_addresses: DataFrame) -> DataFrame:
     return nest_addresses(dedupe_normalized_key(typed_addresses.where(F.col("ipp").isNotNull())))
 
 
+def answer_rank() -> Column:
+    """True before false before unknown, for answers collected on the same day."""
+    return F.when(F.col("opposition"), F.lit(0)).when(~F.col("opposition"), F.lit(1)).otherwise(F.lit(2))
+
+
 def objection_order() -> list[Column]:
     """Latest collection date first (nulls last); on a tie true, then false, then null."""
-    answer_rank = F.when(F.col("opposition"), F.lit(0)).when(~F.col("opposition"), F.lit(1)).otherwise(F.lit(2))
-    return C.sort_key_date_desc(F.col("date_recueil")) + [answer_rank]
+    return [F.col("date_recueil").desc_nulls_last(), answer_rank().asc()]
+
+
+def objection_order_key() -> list[Column]:
+    """``objection_order`` as struct fields whose minimum is the latest answer,
+    for aggregations (streaming state) that cannot use a window."""
+    return C.sort_key_date_desc(F.col("date_recueil")) + [answer_rank()]
 
 
 def latest_per_key(objections: DataFrame) -> DataFrame:
     """The most recent objection row per identifier, even when its answer is blank."""
-    return first_per_group(
-        objections.where(F.col("ipp").isNotNull()),
-        ["ipp"],
-        objection_order(),
-        ["opposition", "date_recueil"],
-    )
+    rows = objections.where(F.col("ipp").isNotNull()).select("ipp", "opposition", "date_recueil")
+    return first_per_group(rows, ["ipp"], objection_order())

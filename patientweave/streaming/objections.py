@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patientweave.operators.rejects import UNKNOWN_IDENTIFIER_REASON
-from patientweave.operators.survivorship import first_per_group, objection_order
+from patientweave.operators.survivorship import first_per_group, objection_order_key
 from patientweave.operators.typed import typed_objections
 from patientweave.sources.extracts import REQUIRED_COLUMNS, all_text_schema
 
@@ -65,7 +65,7 @@ def start_latest_objections(
     """
     mapped = typed_objections(stream).join(crosswalk.select("ipp", "ipp_ref"), "ipp", "inner")
     rows = mapped.select(F.col("ipp_ref").alias("ipp"), "opposition", "date_recueil")
-    order = [o.alias(f"_k{i}") for i, o in enumerate(objection_order())]
+    order = [o.alias(f"_k{i}") for i, o in enumerate(objection_order_key())]
     latest = rows.groupBy("ipp").agg(
         F.min(F.struct(*order, F.col("opposition"), F.col("date_recueil"))).alias("w")
     )
@@ -81,8 +81,8 @@ def start_latest_objections(
 
 def read_latest_objections(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current latest objection per identifier: its change from the highest batch."""
-    changes = spark.read.parquet(out_dir)
-    return first_per_group(changes, ["ipp"], [-F.col("batch")], ["opposition", "date_recueil"])
+    changes = spark.read.parquet(out_dir).select("ipp", "batch", "opposition", "date_recueil")
+    return first_per_group(changes, ["ipp"], [F.col("batch").desc()]).drop("batch")
 
 
 def start_orphan_objections(

@@ -76,3 +76,26 @@ def test_patients_per_town_within_five_percent(spark, odd_dir):
     assert set(est) == set(exact)
     for town, n in exact.items():
         assert abs(est[town] - n) <= 0.05 * n, (town, est[town], n)
+
+
+def test_survivor_choice_is_limited_before_the_shuffle(spark, odd_dir):
+    df = jobs.dedupe_normalized_key(spark, odd_dir)
+    df.collect()
+    plan = plan_text(df)
+    exchange = plan.index("Exchange hashpartitioning")
+    assert "WindowGroupLimit" in plan[exchange:], "no partial group limit below the shuffle"
+
+
+def test_hot_identifier_keeps_one_row_per_line(spark):
+    # made-up rows: one placeholder identifier holds a third of all addresses
+    fillers = ["ADRESSE{}INCONNUE", "sdf{}", "Non{}renseignee"]
+    hot = [
+        ("999999999", fillers[i % 3].format(" " * (1 + i % 4)), None, "Paris", None, None, None, None)
+        for i in range(300)
+    ]
+    normal = [(f"1{i:08d}", f"{i} rue des Lilas", "75001", "Paris", "France", "actuelle", None, None) for i in range(600)]
+    schema = "ipp string, ligne_adresse string, code_postal string, ville string, pays string, type_adresse string, date_debut date, date_fin date"
+    rows = spark.createDataFrame(hot + normal, schema).repartition(7)
+    out = S.dedupe_normalized_key(rows)
+    assert out.where(F.col("ipp") == "999999999").count() == 3
+    assert out.count() == 603
