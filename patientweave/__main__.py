@@ -28,12 +28,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--system", default=DEFAULT_SYSTEM, help="identifier system URI")
     parser.add_argument("--extension-url", default=DEFAULT_EXTENSION_URL, help="research-objection extension URL")
     parser.add_argument("--single-file", action="store_true", help="write each output as one file")
+    parser.add_argument(
+        "--single-line-csv",
+        action="store_true",
+        help="CSV values never span lines, so large CSV extracts can be split across tasks",
+    )
     args = parser.parse_args(argv)
 
     as_of = dt.date.fromisoformat(args.as_of) if args.as_of else dt.date.today()
     spark = SparkSession.builder.appName("patient-index").getOrCreate()
     apply_cluster_settings(spark)
-    sources = load_sources(spark, args.input, fmt=args.format, spread=True)
+    sources = load_sources(
+        spark, args.input, fmt=args.format, spread=True, multi_line=not args.single_line_csv
+    )
     counts = patient_index_build(
         spark, sources, args.output, as_of, args.system, args.extension_url, args.single_file
     )

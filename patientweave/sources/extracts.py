@@ -113,12 +113,18 @@ def check_required(name: str, df: DataFrame, required: tuple[str, ...]) -> DataF
     )
 
 
-def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one extract from ``folder`` as ``<table>.parquet`` or ``<table>.csv``."""
+def read_table(
+    spark: SparkSession, folder: str, table: str, fmt: str = "parquet", multi_line: bool = True
+) -> DataFrame:
+    """Read one extract from ``folder`` as ``<table>.parquet`` or ``<table>.csv``.
+
+    CSV extracts are read with quoted values allowed to span lines unless
+    ``multi_line`` is off, which lets Spark split large files across tasks.
+    """
     if fmt == "parquet":
         return spark.read.parquet(f"{folder}/{table}.parquet")
     if fmt == "csv":
-        return csv_scan_strings(spark, f"{folder}/{table}.csv")
+        return csv_scan_strings(spark, f"{folder}/{table}.csv", multi_line=multi_line)
     raise ValueError(f"unknown extract format {fmt!r}")
 
 
@@ -150,6 +156,7 @@ def load_sources(
     fmt: str = "parquet",
     drop_ghosts: bool = True,
     spread: bool = False,
+    multi_line: bool = True,
 ) -> Sources:
     """Load the four extracts as a named bundle, checking required columns by name.
 
@@ -160,7 +167,7 @@ def load_sources(
     """
     frames = {}
     for name, table in TABLES.items():
-        df = check_required(name, read_table(spark, folder, table, fmt), REQUIRED_COLUMNS[name])
+        df = check_required(name, read_table(spark, folder, table, fmt, multi_line), REQUIRED_COLUMNS[name])
         if name == "patients" and drop_ghosts:
             df = drop_ghost_columns(df)
         if spread:
