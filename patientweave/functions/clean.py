@@ -151,11 +151,7 @@ def address_match_key(line: Column | str) -> Column:
     return F.regexp_replace(F.lower(_col(line)), r"[ \t\n\r\f\x0B]+", " ")
 
 
-def sort_key_asc(c: Column, nulls_last: bool = True) -> list[Column]:
-    """Struct fields that order a value ascending, nulls last or first."""
-    return [c.isNull() if nulls_last else c.isNotNull(), c]
-
-
 def sort_key_date_desc(c: Column, nulls_last: bool = True) -> list[Column]:
-    """Struct fields that order a date descending, nulls last or first."""
+    """Struct fields whose minimum is the latest date, nulls last or first, for
+    choosing a row with an aggregation where a window cannot be used."""
     return [c.isNull() if nulls_last else c.isNotNull(), -F.unix_date(c)]

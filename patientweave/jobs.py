@@ -74,7 +74,6 @@ def _resources(spark: SparkSession, folder: str, **parts) -> DataFrame:
     return FH.fhir_patient(base, REPORT_DATE)
 
 
-
 # Sources and sinks -----------------------------------------------------------
 
 
