@@ -53,11 +53,6 @@ def clean_text(c: Column | str) -> Column:
     return F.nullif(trim_spaces(c), F.lit(""))
 
 
-def is_missing(c: Column | str) -> Column:
-    """True when the raw value is null or empty after trimming spaces."""
-    return clean_text(c).isNull()
-
-
 def parse_date(c: Column | str, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
     """Read a date from the first accepted spelling that matches the whole text.
 
