@@ -143,8 +143,12 @@ def spread_small_input(df: DataFrame, parallelism: int | None = None) -> DataFra
     round-robin shuffle is small, bounded and skew-free; larger inputs keep
     their scan partitioning and pay no shuffle.
     """
-    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
+    try:
+        target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
     if splits < min(target, SPREAD_MAX_SPLITS):
         return df.repartition(target)
     return df
