@@ -610,3 +610,107 @@ SELECT k.source, k.ipp, x.ipp_ref AS ref_one_hop, c.root
 FROM kids k JOIN xw x ON k.ipp = x.ipp JOIN chains c ON c.ipp = k.ipp
 WHERE x.ipp_ref NOT IN (SELECT ipp FROM pubs) AND c.outcome = 'resolved' AND c.root IN (SELECT ipp FROM pubs)"""
 )
+
+
+def _json_str(x: str) -> str:
+    return f"to_json({x})"
+
+
+def _json_date(x: str) -> str:
+    return f"('\"' || strftime({x}, '%Y-%m-%d') || '\"')"
+
+
+_SYSTEM = "urn:example:ipp"
+_EXTENSION_URL = "https://example.org/fhir/StructureDefinition/research-objection"
+
+# The Patient resource written as compact JSON text: concat_ws skips null
+# arguments, which is how fields with a null value are left out.
+_RESOURCE_JSON = f"""
+'{{' || concat_ws(',',
+  '"resourceType":"Patient"',
+  '"id":' || {_json_str('ipp')},
+  '"identifier":[' || concat_ws(',',
+      '{{"use":"official","system":"{_SYSTEM}","value":' || {_json_str('ipp')} || '}}',
+      nullif(array_to_string(list_transform(ipp_anciens,
+          lambda x: '{{"use":"old","system":"{_SYSTEM}","value":' || to_json(x) || '}}'), ','), '')) || ']',
+  '"active":' || CASE WHEN date_fin_validite IS NULL OR date_fin_validite > DATE '2025-01-01'
+                      THEN 'true' ELSE 'false' END,
+  '"name":[' || '{{' || concat_ws(',', '"use":"official"', '"family":' || {_json_str('nom_naissance')},
+                              '"given":' || given_json) || '}}'
+      || CASE WHEN nom_usuel IS NOT NULL THEN
+           ',{{' || concat_ws(',', '"use":"usual"', '"family":' || {_json_str('nom_usuel')},
+                               '"given":' || given_json) || '}}' ELSE '' END || ']',
+  '"gender":' || {_json_str('sexe')},
+  '"birthDate":' || {_json_date('date_naissance')},
+  '"deceasedDateTime":' || {_json_date('date_deces')},
+  '"address":[' || coalesce(array_to_string(list_transform(adresses, lambda a:
+      '{{' || concat_ws(',',
+          '"use":' || CASE WHEN a.type_adresse = 'ancienne' THEN '"old"' ELSE '"home"' END,
+          '"line":[' || coalesce(to_json(a.ligne_adresse), 'null') || ']',
+          '"postalCode":' || to_json(a.code_postal),
+          '"city":' || to_json(a.ville),
+          '"country":' || to_json(a.pays),
+          '"period":{{' || concat_ws(',',
+              '"start":"' || strftime(a.date_debut, '%Y-%m-%d') || '"',
+              '"end":"' || strftime(a.date_fin, '%Y-%m-%d') || '"') || '}}') || '}}'), ','), '') || ']',
+  CASE WHEN opposition IS NOT NULL THEN
+    '"extension":[{{"url":"{_EXTENSION_URL}","valueBoolean":' || CASE WHEN opposition THEN 'true' ELSE 'false' END || '}}]'
+  END) || '}}'"""
+
+FHIR_JSON_SQL = (
+    _with(*FULL)
+    + f""",
+withg AS (
+  SELECT *, CASE WHEN prenoms IS NOT NULL THEN
+      '[' || array_to_string(list_transform(prenoms, lambda g: coalesce(to_json(g), 'null')), ',') || ']' END
+      AS given_json
+  FROM cp)
+SELECT ipp, {_RESOURCE_JSON} AS fhir_json FROM withg"""
+)
+SINK_NDJSON_SQL = "SELECT fhir_json AS value FROM (" + FHIR_JSON_SQL + ")"
+
+_RESOURCE_FIELDS_SQL = f"""
+  'Patient' AS resourceType,
+  ipp AS id,
+  list_concat([{{'use': 'official', 'system': '{_SYSTEM}', 'value': ipp}}],
+              coalesce(list_transform(ipp_anciens, lambda x: {{'use': 'old', 'system': '{_SYSTEM}', 'value': x}}),
+                       [])) AS identifier,
+  (date_fin_validite IS NULL OR date_fin_validite > DATE '2025-01-01') AS active,
+  CASE WHEN nom_usuel IS NOT NULL
+       THEN [{{'use': 'official', 'family': nom_naissance, 'given': prenoms}},
+             {{'use': 'usual', 'family': nom_usuel, 'given': prenoms}}]
+       ELSE [{{'use': 'official', 'family': nom_naissance, 'given': prenoms}}] END AS name,
+  sexe AS gender,
+  strftime(date_naissance, '%Y-%m-%d') AS birthDate,
+  strftime(date_deces, '%Y-%m-%d') AS deceasedDateTime,
+  coalesce(list_transform(adresses, lambda a: {{
+      'use': CASE WHEN a.type_adresse = 'ancienne' THEN 'old' ELSE 'home' END,
+      'line': [a.ligne_adresse], 'postalCode': a.code_postal, 'city': a.ville, 'country': a.pays,
+      'period': {{'start': a.date_debut, 'end': a.date_fin}}}}), []) AS address,
+  CASE WHEN opposition IS NOT NULL
+       THEN [{{'url': '{_EXTENSION_URL}', 'valueBoolean': opposition}}] END AS extension"""
+
+SINK_PARQUET_SQL = _with(*FULL) + f" SELECT ipp, {_RESOURCE_FIELDS_SQL} FROM cp"
+FHIR_PATIENT_SQL = (
+    "SELECT ipp, {'resourceType': resourceType, 'id': id, 'identifier': identifier, 'active': active, "
+    "'name': name, 'gender': gender, 'birthDate': birthDate, 'deceasedDateTime': deceasedDateTime, "
+    "'address': address, 'extension': extension} AS fhir FROM (" + SINK_PARQUET_SQL + ")"
+)
+
+DUPLICATE_PATIENT_GROUPS_SQL = (
+    _with(TYPED_PATIENTS, REGISTRY, PERSONS)
+    + """,
+keyed AS (
+  SELECT ipp, nom_naissance, prenoms[1] AS prenom, date_naissance FROM ap
+  WHERE nom_naissance IS NOT NULL AND prenoms[1] IS NOT NULL AND date_naissance IS NOT NULL),
+groups AS (
+  SELECT nom_naissance, prenom, date_naissance, min(ipp) AS group_ipp, count(*) AS group_size
+  FROM keyed GROUP BY nom_naissance, prenom, date_naissance HAVING count(*) >= 2)
+SELECT k.ipp, k.nom_naissance, k.prenom, k.date_naissance, g.group_ipp, g.group_size
+FROM keyed k JOIN groups g USING (nom_naissance, prenom, date_naissance)"""
+)
+DISTINCT_PATIENTS_PER_CITY_APPROX_SQL = (
+    _with(TYPED_PATIENTS, TYPED_ADDRESSES, REGISTRY, PERSONS, ADDRESS_SURVIVORS)
+    + """ SELECT ville, CAST(count(DISTINCT ipp) AS DOUBLE) AS patients_est FROM da
+    WHERE ville IS NOT NULL AND ipp IN (SELECT ipp FROM pub) GROUP BY ville"""
+)

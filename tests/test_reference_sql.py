@@ -67,6 +67,12 @@ PAIRS = {
     "recovered_child_rows": Q.RECOVERED_CHILD_ROWS_SQL,
     "objection_latest_stream": Q.CONSOLIDATE_OBJECTIONS_SQL,
     "orphan_objection_stream": Q.ORPHAN_CHILDREN_SQL,
+    "fhir_json": Q.FHIR_JSON_SQL,
+    "sink_ndjson": Q.SINK_NDJSON_SQL,
+    "sink_parquet": Q.SINK_PARQUET_SQL,
+    "fhir_patient": Q.FHIR_PATIENT_SQL,
+    "duplicate_patient_groups": Q.DUPLICATE_PATIENT_GROUPS_SQL,
+    "distinct_patients_per_city_approx": Q.DISTINCT_PATIENTS_PER_CITY_APPROX_SQL,
 }
 
 
