@@ -35,13 +35,26 @@ def objection_stream(
     folder: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """Objection extract files of ``folder`` read as a stream, oldest file first."""
+    """Objection extract files of ``folder`` read as a stream, oldest file first.
+
+    Files are Parquet or CSV with a header; every column is read as text.
+    """
     reader = spark.readStream.schema(OBJECTION_SCHEMA).option("latestFirst", False)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fmt == "csv":
+        return (
+            reader.option("header", True)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(folder)
+        )
     return reader.parquet(folder)
 
 
