@@ -70,3 +70,24 @@ def test_orphan_objection_stream_appends_each_reject_once(spark, odd_dir):
 
     got = spark_rows(ST.read_orphan_objections(spark, out))
     assert not diff(got, expected), diff(got, expected)
+
+
+def test_csv_landing_files_keep_the_newest_answer(spark):
+    work = tempfile.mkdtemp(prefix="pw-stream-csv-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    # made-up answers: a newer blank answer, then a late older one that must not win
+    batches = [
+        "ipp,opposition,date_recueil\n P1 ,oui,2020-01-01\nP2,non,2021-05-05\n",
+        "ipp,opposition,date_recueil\nP1,,2022-02-02\nX9,oui,2020-01-01\n",
+        "ipp,opposition,date_recueil\nP1,non,2019-01-01\nP2,Opposé,2021-05-05\n",
+    ]
+    crosswalk = spark.createDataFrame([("P1", "P1"), ("P2", "P2")], "ipp string, ipp_ref string")
+    for n, text in enumerate(batches):
+        with open(os.path.join(landing, f"part-{n}.csv"), "w", encoding="utf-8") as fh:
+            fh.write(text)
+        time.sleep(0.01)
+    stream = ST.objection_stream(spark, landing, max_files_per_trigger=1, fmt="csv")
+    ST.start_latest_objections(stream, crosswalk, os.path.join(work, "out"), os.path.join(work, "ckpt")).awaitTermination()
+    got = {r["ipp"]: (r["opposition"], str(r["date_recueil"])) for r in ST.read_latest_objections(spark, os.path.join(work, "out")).collect()}
+    assert got == {"P1": (None, "2022-02-02"), "P2": (True, "2021-05-05")}
