@@ -16,8 +16,9 @@ depth limit is needed.
    cycle each one enters, label the cycle by its smallest identifier, measure its
    length and binary-search the length of the tail leading to it.
 
-Every round's state is checkpointed to the shared checkpoint folder, which
-cuts the lineage and survives the loss of executors.
+Every round's new rows are checkpointed to the shared checkpoint folder, which
+cuts the lineage and survives the loss of executors; a round writes only the
+rows still walking, not the whole registry.
 """
 
 from __future__ import annotations
@@ -59,30 +60,34 @@ def _initial_state(registry: DataFrame) -> DataFrame:
         F.when(F.col("outcome").isNull(), F.lit(1)).otherwise(F.lit(0)).alias("hops"),
         "outcome",
         F.when(F.col("outcome") == "resolved", F.col("ipp")).alias("root"),
-        F.lit(0).alias("round"),
     )
 
 
-def _jump_round(state: DataFrame, round_no: int) -> DataFrame:
-    """One pointer-jumping round over the pending rows."""
-    done = state.where(F.col("outcome").isNotNull())
-    pending = state.where(F.col("outcome").isNull()).alias("p")
-    lookup = state.select(
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _jump_round(pending: DataFrame, done: DataFrame) -> DataFrame:
+    """One pointer-jumping round: each pending row looks up the row its pointer
+    names, finished or pending, and takes over its pointer and hop count."""
+    lookup = done.unionByName(pending).select(
         F.col("ipp").alias("l_ipp"),
         F.col("nxt").alias("l_nxt"),
         F.col("hops").alias("l_hops"),
         F.col("outcome").alias("l_outcome"),
         F.col("root").alias("l_root"),
     )
-    moved = pending.join(lookup, F.col("p.nxt") == F.col("l_ipp"), "inner").select(
+    p = pending.alias("p")
+    return p.join(lookup, F.col("p.nxt") == F.col("l_ipp"), "inner").select(
         F.col("p.ipp").alias("ipp"),
         F.when(F.col("l_outcome").isNull(), F.col("l_nxt")).alias("nxt"),
         (F.col("p.hops") + F.col("l_hops")).alias("hops"),
         F.col("l_outcome").alias("outcome"),
         F.col("l_root").alias("root"),
-        F.when(F.col("l_outcome").isNotNull(), F.lit(round_no)).otherwise(F.col("p.round")).alias("round"),
     )
-    return done.unionByName(moved)
 
 
 def _resolve_cycles(edges: DataFrame, n: int) -> DataFrame:
@@ -154,30 +159,36 @@ def _resolve_cycles(edges: DataFrame, n: int) -> DataFrame:
 def merge_chain_resolution(registry: DataFrame) -> DataFrame:
     """Per registered identifier: the active root its merge chain reaches, the
     number of hops, and the outcome (resolved, orphan, dangling, unknown_status
-    or cycle). ``registry`` is the latest row per identifier."""
+    or cycle). ``registry`` is the latest row per identifier.
+
+    Finished rows never change, so each round rewrites only the rows still
+    walking; finished ones are kept as the checkpointed parts they were
+    written in.
+    """
     spark = registry.sparkSession
     ensure_checkpoint_dir(spark)
     state = _checkpoint(_initial_state(registry))
-    round_no = 0
+    done_parts = [state.where(F.col("outcome").isNotNull())]
+    pending = state.where(F.col("outcome").isNull())
+    left = None
     while True:
-        round_no += 1
-        state = _checkpoint(_jump_round(state, round_no))
-        counts = state.agg(
+        moved = _checkpoint(_jump_round(pending, _union(done_parts)))
+        counts = moved.agg(
             F.sum(F.when(F.col("outcome").isNull(), 1).otherwise(0)).alias("pending"),
-            F.sum(F.when(F.col("round") == round_no, 1).otherwise(0)).alias("finished"),
+            F.count(F.lit(1)).alias("moved"),
         ).first()
-        pending, finished = counts["pending"] or 0, counts["finished"] or 0
-        if pending == 0 or finished == 0:
+        left, finished = counts["pending"] or 0, (counts["moved"] or 0) - (counts["pending"] or 0)
+        done_parts.append(moved.where(F.col("outcome").isNotNull()))
+        pending = moved.where(F.col("outcome").isNull())
+        if left == 0 or finished == 0:
             break
-    resolved = state.where(F.col("outcome").isNotNull()).select(
-        "ipp", "root", F.col("hops").cast("int").alias("hops"), "outcome"
-    )
-    if pending == 0:
+    resolved = _union(done_parts).select("ipp", "root", F.col("hops").cast("int").alias("hops"), "outcome")
+    if left == 0:
         return resolved
-    stuck = state.where(F.col("outcome").isNull()).select("ipp")
-    edges = registry.join(stuck, "ipp", "left_semi").select("ipp", F.col("ipp_principal").alias("nxt"))
-    edges = _checkpoint(edges)
-    return resolved.unionByName(_resolve_cycles(edges, pending))
+    edges = registry.join(pending.select("ipp"), "ipp", "left_semi").select(
+        "ipp", F.col("ipp_principal").alias("nxt")
+    )
+    return resolved.unionByName(_resolve_cycles(_checkpoint(edges), left))
 
 
 def merge_chain_profile(chains: DataFrame) -> DataFrame:
