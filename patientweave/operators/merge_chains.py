@@ -90,6 +90,17 @@ def _jump_round(pending: DataFrame, done: DataFrame) -> DataFrame:
     )
 
 
+def _labels_settled(jump: DataFrame, edges: DataFrame) -> bool:
+    """True when every identifier reached by ``jump`` has the same smallest
+    identifier as its successor."""
+    reached = jump.select(F.col("to").alias("ipp")).distinct()
+    labels = jump.join(reached, "ipp", "left_semi").select("ipp", "low")
+    pairs = edges.join(labels, "ipp", "inner").join(
+        labels.select(F.col("ipp").alias("nxt"), F.col("low").alias("next_low")), "nxt", "inner"
+    )
+    return pairs.where(F.col("low") != F.col("next_low")).limit(1).count() == 0
+
+
 def _resolve_cycles(edges: DataFrame, n: int) -> DataFrame:
     """Outcome 'cycle' for identifiers that feed a cycle.
 
@@ -97,11 +108,16 @@ def _resolve_cycles(edges: DataFrame, n: int) -> DataFrame:
     hops counts the distinct identifiers visited minus one: the tail length
     plus the cycle length, minus one.
     """
-    levels = max(1, math.ceil(math.log2(n))) if n > 1 else 1
     # jump[k]: identifier reached after 2^k steps; low[k]: smallest identifier
-    # among the first 2^k visited.
+    # among the first 2^k visited. Doubling stops once the set reached after
+    # 2^k steps no longer shrinks (then no tail node is left in it: the longest
+    # tail is at most 2^k) and every cycle node carries the same smallest
+    # identifier as its successor (then 2^k covers every whole cycle). n steps
+    # always suffice, which bounds the number of levels.
+    max_levels = max(1, math.ceil(math.log2(n))) if n > 1 else 1
     jump = [_checkpoint(edges.select("ipp", F.col("nxt").alias("to"), F.col("ipp").alias("low")))]
-    for _ in range(levels):
+    reached = jump[0].select("to").distinct().count()
+    while len(jump) <= max_levels:
         prev = jump[-1]
         step = prev.alias("a").join(
             prev.alias("b"), F.col("a.to") == F.col("b.ipp"), "inner"
@@ -111,7 +127,12 @@ def _resolve_cycles(edges: DataFrame, n: int) -> DataFrame:
             F.least(F.col("a.low"), F.col("b.low")).alias("low"),
         )
         jump.append(_checkpoint(step))
-    far = jump[-1]  # 2^levels >= n steps: always on the cycle
+        now = jump[-1].select("to").distinct().count()
+        if now == reached and _labels_settled(jump[-1], edges):
+            break
+        reached = now
+    levels = len(jump) - 1
+    far = jump[-1]  # beyond the longest tail: always on the cycle
     on_cycle = far.select(F.col("to").alias("ipp")).distinct()
     labels = far.join(on_cycle, "ipp", "left_semi").select("ipp", F.col("low").alias("label"))
     lengths = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cycle_len"))

@@ -88,3 +88,19 @@ def test_one_long_chain(spark):
     got = resolve(spark, registry)
     assert got["N0000"] == (f"N{n:04d}", n, "resolved")
     assert got == {k: walk(registry, k) for k in registry}
+
+
+def test_cycles_of_many_lengths_with_long_tails(spark):
+    registry = {}
+    for length in (1, 2, 3, 4, 5, 8, 16, 37):
+        ring = [f"R{length:02d}-{i:02d}" for i in range(length)]
+        for i, key in enumerate(ring):
+            registry[key] = ("DEPRECIE", ring[(i + 1) % length])
+        # a tail of 3 * length identifiers leading into the ring, plus a branch off it
+        tail = [f"T{length:02d}-{i:03d}" for i in range(3 * length)]
+        for i, key in enumerate(tail):
+            registry[key] = ("DEPRECIE", tail[i + 1] if i + 1 < len(tail) else ring[length // 2])
+        registry[f"B{length:02d}"] = ("DEPRECIE", tail[len(tail) // 2])
+    registry["OK"] = ("ACTIF", None)
+    got = resolve(spark, registry)
+    assert got == {k: walk(registry, k) for k in registry}
