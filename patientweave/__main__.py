@@ -2,6 +2,7 @@
 
     python -m patientweave build --input /data/extracts --output /data/published [--format csv]
     python -m patientweave stream --registry /data/extracts --landing /data/incoming --output /data/live
+    python -m patientweave snapshot --output /data/live
 
 ``build`` runs the batch job; ``stream`` keeps the latest research objection per
 patient (and the rejects of objections on unknown identifiers) up to date as
@@ -57,6 +58,12 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         query.awaitTermination()
 
 
+def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    out = args.output.rstrip("/")
+    upto = ST.snapshot_latest_objections(spark, f"{out}/latest", f"{out}/snapshots")
+    print(f"snapshot of latest objections up to batch {upto}")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="patientweave", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="command", required=True)
@@ -84,10 +91,13 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
     s.add_argument("--once", action="store_true", help="process the files present, then stop")
 
+    n = commands.add_parser("snapshot", help="snapshot the streamed latest objections")
+    n.add_argument("--output", required=True, help="output folder of the stream command")
+
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"patient-index-{args.command}").getOrCreate()
     apply_cluster_settings(spark)
-    {"build": build, "stream": stream}[args.command](spark, args)
+    {"build": build, "stream": stream, "snapshot": snapshot}[args.command](spark, args)
 
 
 if __name__ == "__main__":

@@ -13,11 +13,14 @@ to a table so micro-batches scan it instead of recomputing it:
   by the exactly-once file sink.
 
 Both read their progress from a checkpoint folder and resume from it after a
-stop.
+stop. For a long-running stream, ``snapshot_latest_objections`` writes the
+current latest view as a new snapshot folder; readers given the snapshot folder
+then read that snapshot plus only the change folders written after it.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -92,10 +95,48 @@ def start_latest_objections(
     return writer.start()
 
 
-def read_latest_objections(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current latest objection per identifier: its change from the highest batch."""
-    changes = spark.read.parquet(out_dir).select("ipp", "batch", "opposition", "date_recueil")
-    return first_per_group(changes, ["ipp"], [F.col("batch").desc()]).drop("batch")
+def _latest_snapshot(spark: SparkSession, snapshot_dir: str | None) -> tuple[DataFrame | None, int]:
+    """The newest snapshot under ``snapshot_dir`` and the last batch it covers."""
+    if not snapshot_dir:
+        return None, -1
+    try:
+        snapshots = spark.read.parquet(snapshot_dir)
+    except AnalysisException:
+        # no snapshot written yet
+        return None, -1
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    rows = snapshots.where(F.col("upto") == upto).select(
+        "ipp", F.col("upto").alias("batch"), "opposition", "date_recueil"
+    )
+    return rows, upto
+
+
+def read_latest_objections(spark: SparkSession, out_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Current latest objection per identifier: its change from the highest batch.
+
+    With ``snapshot_dir``, the newest snapshot stands for every batch it covers,
+    and only change folders written after it are read (the batch number is the
+    partition column, so older folders are pruned, not scanned).
+    """
+    snapshot, upto = _latest_snapshot(spark, snapshot_dir)
+    changes = spark.read.parquet(out_dir).where(F.col("batch") > upto)
+    rows = changes.select("ipp", "batch", "opposition", "date_recueil")
+    if snapshot is not None:
+        rows = snapshot.unionByName(rows)
+    return first_per_group(rows, ["ipp"], [F.col("batch").desc()]).drop("batch")
+
+
+def snapshot_latest_objections(spark: SparkSession, out_dir: str, snapshot_dir: str) -> int:
+    """Write the current latest objection per identifier as a new snapshot folder
+    ``upto=<last batch>`` and return that batch number. Earlier snapshots and
+    change folders are left in place; readers given ``snapshot_dir`` skip them.
+    """
+    current = read_latest_objections(spark, out_dir, snapshot_dir)
+    upto = spark.read.parquet(out_dir).agg(F.max("batch")).first()[0]
+    current.write.mode("overwrite").parquet(f"{snapshot_dir}/upto={upto}")
+    return upto
 
 
 def start_orphan_objections(

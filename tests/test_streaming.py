@@ -91,3 +91,23 @@ def test_csv_landing_files_keep_the_newest_answer(spark):
     ST.start_latest_objections(stream, crosswalk, os.path.join(work, "out"), os.path.join(work, "ckpt")).awaitTermination()
     got = {r["ipp"]: (r["opposition"], str(r["date_recueil"])) for r in ST.read_latest_objections(spark, os.path.join(work, "out")).collect()}
     assert got == {"P1": (None, "2022-02-02"), "P2": (True, "2021-05-05")}
+
+
+def test_snapshot_then_later_batches_give_the_batch_result(spark, odd_dir):
+    src = load_sources(spark, odd_dir)
+    crosswalk = I.identity_crosswalk(src.identifiants)
+    expected = spark_rows(CO.consolidate_objections(CO.prepare(src).objections, crosswalk))
+    table = pq.read_table(os.path.join(odd_dir, "opposition_recherche.parquet"))
+    work = tempfile.mkdtemp(prefix="pw-snap-")
+    landing, out, ckpt, snaps = (os.path.join(work, d) for d in ("landing", "changes", "checkpoint", "snapshots"))
+    os.makedirs(landing)
+    half = table.num_rows // 2
+    land_files(landing, table, 0, half, 2)
+    ST.start_latest_objections(ST.objection_stream(spark, landing, max_files_per_trigger=1), crosswalk, out, ckpt).awaitTermination()
+    upto = ST.snapshot_latest_objections(spark, out, snaps)
+    assert upto >= 1
+    land_files(landing, table, half, table.num_rows, 2)
+    ST.start_latest_objections(ST.objection_stream(spark, landing, max_files_per_trigger=1), crosswalk, out, ckpt).awaitTermination()
+    got = spark_rows(ST.read_latest_objections(spark, out, snaps))
+    assert not diff(got, expected), diff(got, expected)
+    assert not diff(spark_rows(ST.read_latest_objections(spark, out)), expected)
