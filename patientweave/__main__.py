@@ -51,8 +51,12 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         return ST.objection_stream(spark, args.landing, max_files_per_trigger=args.max_files, fmt=args.format)
 
     queries = [
-        ST.start_latest_objections(files(), crosswalk, f"{out}/latest", f"{out}/checkpoints/latest", args.once),
-        ST.start_orphan_objections(files(), registered, f"{out}/rejects", f"{out}/checkpoints/rejects", args.once),
+        ST.start_latest_objections(
+            files(), crosswalk, f"{out}/latest", f"{out}/checkpoints/latest", args.once, args.every
+        ),
+        ST.start_orphan_objections(
+            files(), registered, f"{out}/rejects", f"{out}/checkpoints/rejects", args.once, args.every
+        ),
     ]
     for query in queries:
         query.awaitTermination()
@@ -90,6 +94,7 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--output", required=True, help="folder for latest answers, rejects and progress")
     s.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
     s.add_argument("--once", action="store_true", help="process the files present, then stop")
+    s.add_argument("--every", default=None, help="micro-batch interval when running, e.g. '1 minute'")
 
     n = commands.add_parser("snapshot", help="snapshot the streamed latest objections")
     n.add_argument("--output", required=True, help="output folder of the stream command")

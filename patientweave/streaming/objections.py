@@ -61,6 +61,14 @@ def objection_stream(
     return reader.parquet(folder)
 
 
+def _with_trigger(writer, available_now: bool, every: str | None):
+    if available_now:
+        return writer.trigger(availableNow=True)
+    if every:
+        return writer.trigger(processingTime=every)
+    return writer
+
+
 def _write_batch_changes(out_dir: str):
     def write(changes: DataFrame, batch_id: int) -> None:
         changes.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
@@ -74,10 +82,14 @@ def start_latest_objections(
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Start keeping each reference identifier's latest objection up to date.
 
-    ``crosswalk`` (ipp, ipp_ref) is the static one-hop mapping.
+    ``crosswalk`` (ipp, ipp_ref) is the static one-hop mapping. With
+    ``available_now`` the files present are processed and the query stops;
+    otherwise it keeps running, starting a micro-batch ``every`` interval
+    (for example ``"1 minute"``) when given.
     """
     mapped = typed_objections(stream).join(crosswalk.select("ipp", "ipp_ref"), "ipp", "inner")
     rows = mapped.select(F.col("ipp_ref").alias("ipp"), "opposition", "date_recueil")
@@ -91,8 +103,7 @@ def start_latest_objections(
         .foreachBatch(_write_batch_changes(out_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _with_trigger(writer, available_now, every).start()
 
 
 def _latest_snapshot(spark: SparkSession, snapshot_dir: str | None) -> tuple[DataFrame | None, int]:
@@ -145,9 +156,11 @@ def start_orphan_objections(
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Start appending rejects of objection rows whose trimmed identifier is not
-    in ``registered`` (one column ``ipp``), repeats kept."""
+    in ``registered`` (one column ``ipp``), repeats kept. Triggers as in
+    ``start_latest_objections``."""
     rows = typed_objections(stream).select("ipp")
     known = registered.select("ipp", F.lit(True).alias("known"))
     rejects = (
@@ -161,8 +174,7 @@ def start_orphan_objections(
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _with_trigger(writer, available_now, every).start()
 
 
 def read_orphan_objections(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -111,3 +111,26 @@ def test_snapshot_then_later_batches_give_the_batch_result(spark, odd_dir):
     got = spark_rows(ST.read_latest_objections(spark, out, snaps))
     assert not diff(got, expected), diff(got, expected)
     assert not diff(spark_rows(ST.read_latest_objections(spark, out)), expected)
+
+
+def test_running_stream_picks_up_files_that_land_later(spark):
+    work = tempfile.mkdtemp(prefix="pw-stream-run-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    crosswalk = spark.createDataFrame([("P1", "P1"), ("P0", "P1")], "ipp string, ipp_ref string")
+    # made-up answers: the merged identifier P0 carries the newer answer
+    with open(os.path.join(landing, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("ipp,opposition,date_recueil\nP1,oui,2020-01-01\n")
+    stream = ST.objection_stream(spark, landing, fmt="csv")
+    query = ST.start_latest_objections(
+        stream, crosswalk, os.path.join(work, "out"), os.path.join(work, "ckpt"), available_now=False, every="1 second"
+    )
+    try:
+        query.processAllAvailable()
+        with open(os.path.join(landing, "b.csv"), "w", encoding="utf-8") as fh:
+            fh.write("ipp,opposition,date_recueil\nP0,non,2023-03-03\n")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = [tuple(r) for r in ST.read_latest_objections(spark, os.path.join(work, "out")).collect()]
+    assert [(ipp, answer, str(day)) for ipp, answer, day in got] == [("P1", False, "2023-03-03")]
