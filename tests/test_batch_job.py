@@ -202,3 +202,11 @@ def test_rerun_over_stopped_run_leaves_one_clean_run(spark, extracts, published)
     table = spark.read.parquet(paths["parquet"])
     assert table.columns == ["ipp", *FH.RESOURCE_FIELDS]
     assert not diff(spark_rows(table), spark_rows(spark.read.parquet(B.output_paths(clean_out)["parquet"])))
+
+
+def test_identifier_lookup_on_the_parquet_copy_is_pushed_to_the_scan(spark, published):
+    table = spark.read.parquet(B.output_paths(published[0])["parquet"])
+    hit = table.where(table.ipp == "800000002").select("id", "gender")
+    plan = hit._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(ipp), EqualTo(ipp,800000002)]" in plan
+    assert [tuple(r) for r in hit.collect()] == [("800000002", "female")]
