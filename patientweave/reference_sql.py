@@ -669,7 +669,7 @@ SELECT ipp, {_RESOURCE_JSON} AS fhir_json FROM withg"""
 )
 SINK_NDJSON_SQL = "SELECT fhir_json AS value FROM (" + FHIR_JSON_SQL + ")"
 
-_RESOURCE_FIELDS_SQL = f"""
+_RESOURCE_FIELD_LIST = f"""
   'Patient' AS resourceType,
   ipp AS id,
   list_concat([{{'use': 'official', 'system': '{_SYSTEM}', 'value': ipp}}],
@@ -690,7 +690,7 @@ _RESOURCE_FIELDS_SQL = f"""
   CASE WHEN opposition IS NOT NULL
        THEN [{{'url': '{_EXTENSION_URL}', 'valueBoolean': opposition}}] END AS extension"""
 
-SINK_PARQUET_SQL = _with(*FULL) + f" SELECT ipp, {_RESOURCE_FIELDS_SQL} FROM cp"
+SINK_PARQUET_SQL = _with(*FULL) + f" SELECT ipp, {_RESOURCE_FIELD_LIST} FROM cp"
 FHIR_PATIENT_SQL = (
     "SELECT ipp, {'resourceType': resourceType, 'id': id, 'identifier': identifier, 'active': active, "
     "'name': name, 'gender': gender, 'birthDate': birthDate, 'deceasedDateTime': deceasedDateTime, "
