@@ -4,7 +4,8 @@ Each job takes a session and the folder holding ``patients``,
 ``identifiants_ipp``, ``adresses`` and ``opposition_recherche`` (Parquet, every
 column text) and returns a DataFrame. Jobs that write (sinks, the batch job,
 streams) put their outputs in a fresh folder under the cluster's shared
-checkpoint folder and return what they read back.
+checkpoint folder and return what they read back; ``publish_rerunnable`` uses
+one fixed folder per input instead, so each run replaces the previous one.
 
 Reports that depend on a date use ``REPORT_DATE`` so reruns are comparable;
 the batch job's command line defaults to today.
