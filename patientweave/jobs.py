@@ -3,9 +3,9 @@
 Each job takes a session and the folder holding ``patients``,
 ``identifiants_ipp``, ``adresses`` and ``opposition_recherche`` (Parquet, every
 column text) and returns a DataFrame. Jobs that write (sinks, the batch job,
-streams) put their outputs in a fresh folder under the cluster's shared
-checkpoint folder and return what they read back; ``publish_rerunnable`` uses
-one fixed folder per input instead, so each run replaces the previous one.
+some reports, streams) have one folder per input under the cluster's shared
+checkpoint folder and return what they read back. A rerun replaces what the last
+one wrote; a stream goes on from where it stopped.
 
 Reports that depend on a date use ``REPORT_DATE`` so reruns are comparable;
 the batch job's command line defaults to today.
@@ -27,7 +27,7 @@ from patientweave.operators import survivorship as S
 from patientweave.operators import typed as T
 from patientweave.plans import batch_job as B
 from patientweave.plans import consolidate as CO
-from patientweave.session import fixed_dir, run_dir
+from patientweave.session import fixed_dir
 from patientweave.sources import extracts as X
 from patientweave.sources import sinks
 from patientweave.streaming import objections as ST
@@ -36,18 +36,8 @@ from patientweave.streaming import objections as ST
 REPORT_DATE = dt.date(2025, 1, 1)
 
 
-def _raw(spark: SparkSession, folder: str) -> X.Sources:
-    """Extracts as scanned, for jobs that are a single projection."""
-    return X.load_sources(spark, folder)
-
-
 def _sources(spark: SparkSession, folder: str) -> X.Sources:
-    """Extracts spread over the cores when they come in few splits."""
-    return X.load_sources(spark, folder, spread=True)
-
-
-def _delivered(spark: SparkSession, folder: str) -> X.Sources:
-    return X.load_sources(spark, folder, drop_ghosts=False, spread=True)
+    return X.load_sources(spark, folder)
 
 
 def _prepared(spark: SparkSession, folder: str, shared: bool = False) -> CO.Prepared:
@@ -56,6 +46,13 @@ def _prepared(spark: SparkSession, folder: str, shared: bool = False) -> CO.Prep
     return CO.prepare(_sources(spark, folder), materialize=shared)
 
 
+def _written(spark: SparkSession, folder: str, name: str, table: DataFrame) -> DataFrame:
+    """Write a report to its folder for this input, replacing an earlier run's, and read it back."""
+    path = fixed_dir(spark, name, folder)
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 ADDRESS_ARRAY = (
     "array<struct<date_debut:date,date_fin:date,ligne_adresse:string,code_postal:string,"
     "ville:string,pays:string,type_adresse:string>>"
@@ -81,7 +78,7 @@ def _resources(spark: SparkSession, folder: str, **parts) -> DataFrame:
 def load_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Load the four extracts with required-column checks; rows and required
     columns found per source."""
-    return X.source_summary(_raw(spark, folder))
+    return X.source_summary(_sources(spark, folder))
 
 
 def drop_ghost_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,14 +88,14 @@ def drop_ghost_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def sink_ndjson(spark: SparkSession, folder: str) -> DataFrame:
     """Write the resources as NDJSON and return the lines read back."""
-    path = run_dir(spark, "sink_ndjson")
+    path = fixed_dir(spark, "sink_ndjson", folder)
     sinks.write_ndjson(FH.fhir_json(_resources(spark, folder)), path)
     return sinks.read_ndjson(spark, path)
 
 
 def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Write the resource table as Parquet and return it read back."""
-    path = run_dir(spark, "sink_parquet")
+    path = fixed_dir(spark, "sink_parquet", folder)
     sinks.write_resource_parquet(_resources(spark, folder), path)
     return spark.read.parquet(path)
 
@@ -107,7 +104,7 @@ def sink_rejects_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the reject ledger as CSV with a header and return it read back."""
     src = _sources(spark, folder)
     ledger = R.reject_ledger(I.registry_latest_row(src.identifiants), src.opposition)
-    path = run_dir(spark, "sink_rejects_csv")
+    path = fixed_dir(spark, "sink_rejects_csv", folder)
     sinks.write_rejects_csv(ledger, path)
     return sinks.read_rejects_csv(spark, path)
 
@@ -117,47 +114,47 @@ def sink_rejects_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Patient dates parsed from the four accepted spellings."""
-    return T.normalized_dates(_raw(spark, folder).patients)
+    return T.normalized_dates(_sources(spark, folder).patients)
 
 
 def normalize_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Patient sex mapped onto male, female or unknown."""
-    return T.normalized_gender(_raw(spark, folder).patients)
+    return T.normalized_gender(_sources(spark, folder).patients)
 
 
 def normalize_tristate(spark: SparkSession, folder: str) -> DataFrame:
     """Objection answers as true, false or unknown."""
-    return T.normalized_objection(_raw(spark, folder).opposition)
+    return T.normalized_objection(_sources(spark, folder).opposition)
 
 
 def normalize_family_names(spark: SparkSession, folder: str) -> DataFrame:
     """Birth and usual names in trimmed upper case."""
-    return T.normalized_family_names(_raw(spark, folder).patients)
+    return T.normalized_family_names(_sources(spark, folder).patients)
 
 
 def normalize_name_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Given-name lists parsed and cleaned in order."""
-    return T.normalized_given_names(_raw(spark, folder).patients)
+    return T.normalized_given_names(_sources(spark, folder).patients)
 
 
 def normalize_status(spark: SparkSession, folder: str) -> DataFrame:
     """Identifier statuses without case or accent differences."""
-    return T.normalized_status(_raw(spark, folder).identifiants)
+    return T.normalized_status(_sources(spark, folder).identifiants)
 
 
 def typed_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Every patient row typed and cleaned."""
-    return T.typed_patients(_raw(spark, folder).patients)
+    return T.typed_patients(_sources(spark, folder).patients)
 
 
 def typed_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Every address row typed and cleaned."""
-    return T.typed_addresses(_raw(spark, folder).adresses)
+    return T.typed_addresses(_sources(spark, folder).adresses)
 
 
 def typed_objections(spark: SparkSession, folder: str) -> DataFrame:
     """Every objection row typed and cleaned."""
-    return T.typed_objections(_raw(spark, folder).opposition)
+    return T.typed_objections(_sources(spark, folder).opposition)
 
 
 # Identity --------------------------------------------------------------------
@@ -311,7 +308,7 @@ def fhir_structure_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def output_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Totals over the published resources."""
-    return FH.output_totals(_resources(spark, folder))
+    return CO.output_totals(_prepared(spark, folder, shared=True), REPORT_DATE)
 
 
 # Rejects ---------------------------------------------------------------------
@@ -331,7 +328,8 @@ def orphan_children(spark: SparkSession, folder: str) -> DataFrame:
 def reject_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The traced rejects with their reason."""
     src = _sources(spark, folder)
-    return R.reject_ledger(I.registry_latest_row(src.identifiants), src.opposition)
+    ledger = R.reject_ledger(I.registry_latest_row(src.identifiants), src.opposition)
+    return _written(spark, folder, "reject_ledger", ledger)
 
 
 def _audit(p: CO.Prepared) -> DataFrame:
@@ -340,7 +338,7 @@ def _audit(p: CO.Prepared) -> DataFrame:
 
 def reject_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every dropped input row with its reason, silent drops included."""
-    return _audit(_prepared(spark, folder, shared=True))
+    return _written(spark, folder, "reject_audit", _audit(_prepared(spark, folder, shared=True)))
 
 
 def reject_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,12 +369,12 @@ def run_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, missing and distinct values of every extract column."""
-    return PR.source_quality_profile(_delivered(spark, folder))
+    return PR.source_quality_profile(X.load_sources(spark, folder, drop_ghosts=False))
 
 
 def source_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch estimates of distinct values of every extract column."""
-    return PR.source_distinct_approx(_delivered(spark, folder))
+    return PR.source_distinct_approx(X.load_sources(spark, folder, drop_ghosts=False))
 
 
 def date_format_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,7 +384,7 @@ def date_format_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def value_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Present but unreadable raw values, per source column."""
-    return PR.value_quarantine(_sources(spark, folder))
+    return _written(spark, folder, "value_quarantine", PR.value_quarantine(_sources(spark, folder)))
 
 
 def registry_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -441,7 +439,7 @@ def recovered_child_rows(spark: SparkSession, folder: str) -> DataFrame:
     on a published patient."""
     p = _prepared(spark, folder, shared=True)
     published = CO.published_identifiers(p)
-    chains = M.merge_chain_resolution(p.registry).where(F.col("outcome") == "resolved")
+    chains = M.merge_chain_resolution(p.registry, cycles=False).where(F.col("outcome") == "resolved")
     roots = chains.join(
         published.select(F.col("ipp").alias("root")), "root", "left_semi"
     ).select("ipp", "root")
@@ -462,8 +460,8 @@ def recovered_child_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def patient_index_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the batch job into a fresh output folder; counts written."""
-    return B.patient_index_build(spark, _sources(spark, folder), run_dir(spark, "patient_index"), REPORT_DATE)
+    """Run the batch job, replacing an earlier run on this input; counts written."""
+    return B.patient_index_build(spark, _sources(spark, folder), fixed_dir(spark, "patient_index", folder), REPORT_DATE)
 
 
 def publish_rerunnable(spark: SparkSession, folder: str) -> DataFrame:
@@ -473,31 +471,23 @@ def publish_rerunnable(spark: SparkSession, folder: str) -> DataFrame:
     return B.publish_rerunnable(spark, _sources(spark, folder), out, REPORT_DATE)
 
 
-def _objection_file_glob() -> str:
-    return f"{X.TABLES['opposition']}.parquet"
-
-
 def objection_latest_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest objection per patient maintained by a stream over the extract."""
-    out = run_dir(spark, "objection_latest_stream")
-    crosswalk_path = f"{out}/crosswalk"
-    I.identity_crosswalk(_sources(spark, folder).identifiants).write.parquet(crosswalk_path)
-    stream = ST.objection_stream(spark, folder, file_glob=_objection_file_glob())
-    query = ST.start_latest_objections(
-        stream, spark.read.parquet(crosswalk_path), f"{out}/changes", f"{out}/checkpoint"
-    )
-    query.awaitTermination()
+    """Latest objection per patient maintained by a stream over the extract.
+
+    A later call goes on from the saved progress."""
+    out = fixed_dir(spark, "objection_latest_stream", folder)
+    crosswalk = _written(spark, folder, "objection_crosswalk", I.identity_crosswalk(_sources(spark, folder).identifiants))
+    stream = ST.objection_table_stream(spark, folder, X.TABLES["opposition"])
+    ST.start_latest_objections(stream, crosswalk, f"{out}/changes", f"{out}/checkpoint").awaitTermination()
     return ST.read_latest_objections(spark, f"{out}/changes")
 
 
 def orphan_objection_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejects of objections on unknown identifiers appended by a stream."""
-    out = run_dir(spark, "orphan_objection_stream")
-    registered_path = f"{out}/registered"
-    R.registered_identifiers(_sources(spark, folder).identifiants).write.parquet(registered_path)
-    stream = ST.objection_stream(spark, folder, file_glob=_objection_file_glob())
-    query = ST.start_orphan_objections(
-        stream, spark.read.parquet(registered_path), f"{out}/rejects", f"{out}/checkpoint"
-    )
-    query.awaitTermination()
+    """Rejects of objections on unknown identifiers appended by a stream.
+
+    A later call goes on from the saved progress."""
+    out = fixed_dir(spark, "orphan_objection_stream", folder)
+    registered = _written(spark, folder, "registered_identifiers", R.registered_identifiers(_sources(spark, folder).identifiants))
+    stream = ST.objection_table_stream(spark, folder, X.TABLES["opposition"])
+    ST.start_orphan_objections(stream, registered, f"{out}/rejects", f"{out}/checkpoint").awaitTermination()
     return ST.read_orphan_objections(spark, f"{out}/rejects")

@@ -71,3 +71,12 @@ def fixed_dir(spark: SparkSession, purpose: str, key: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable, reading the cluster's setting."""
     shared_dir(spark)
+
+
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``file`` or ``folder`` for a path in any store that Spark reads, null if nothing is there."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(found):
+        return None
+    return "folder" if store.getFileStatus(found).isDirectory() else "file"

@@ -20,7 +20,6 @@ then read that snapshot plus only the change folders written after it.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,9 +27,11 @@ from pyspark.sql.streaming import StreamingQuery
 from patientweave.operators.rejects import UNKNOWN_IDENTIFIER_REASON
 from patientweave.operators.survivorship import first_per_group, objection_order_key
 from patientweave.operators.typed import typed_objections
+from patientweave.session import path_kind
 from patientweave.sources.extracts import REQUIRED_COLUMNS, all_text_schema
 
 OBJECTION_SCHEMA = all_text_schema(REQUIRED_COLUMNS["opposition"])
+LATEST = "ipp string, opposition boolean, date_recueil date"
 
 
 def objection_stream(
@@ -61,6 +62,15 @@ def objection_stream(
     return reader.parquet(folder)
 
 
+def objection_table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """An extract read as a stream, whether it is a folder of part files or one file."""
+    path = f"{folder}/{table}.parquet"
+    if path_kind(spark, path) == "folder":
+        return objection_stream(spark, path)
+    # a stream needs a folder, so a single file is picked from the one around it
+    return objection_stream(spark, folder, file_glob=f"{table}.parquet")
+
+
 def _with_trigger(writer, available_now: bool, every: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -106,46 +116,49 @@ def start_latest_objections(
     return _with_trigger(writer, available_now, every).start()
 
 
-def _latest_snapshot(spark: SparkSession, snapshot_dir: str | None) -> tuple[DataFrame | None, int]:
-    """The newest snapshot under ``snapshot_dir`` and the last batch it covers."""
-    if not snapshot_dir:
-        return None, -1
-    try:
-        snapshots = spark.read.parquet(snapshot_dir)
-    except AnalysisException:
-        # no snapshot written yet
-        return None, -1
-    upto = snapshots.agg(F.max("upto")).first()[0]
-    if upto is None:
-        return None, -1
-    rows = snapshots.where(F.col("upto") == upto).select(
-        "ipp", F.col("upto").alias("batch"), "opposition", "date_recueil"
-    )
-    return rows, upto
+def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream or snapshot has written; no rows if it hasn't written yet."""
+    if path_kind(spark, path) is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-def read_latest_objections(spark: SparkSession, out_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+def read_latest_objections(
+    spark: SparkSession, out_dir: str, snapshot_dir: str | None = None, upto: int | None = None
+) -> DataFrame:
     """Current latest objection per identifier: its change from the highest batch.
 
     With ``snapshot_dir``, the newest snapshot stands for every batch it covers,
     and only change folders written after it are read (the batch number is the
-    partition column, so older folders are pruned, not scanned).
+    partition column, so older folders are pruned, not scanned). ``upto`` leaves
+    out later batches.
     """
-    snapshot, upto = _latest_snapshot(spark, snapshot_dir)
-    changes = spark.read.parquet(out_dir).where(F.col("batch") > upto)
-    rows = changes.select("ipp", "batch", "opposition", "date_recueil")
-    if snapshot is not None:
-        rows = snapshot.unionByName(rows)
+    rows = _written(spark, out_dir, f"{LATEST}, batch int")
+    if upto is not None:
+        rows = rows.where(F.col("batch") <= upto)
+    if snapshot_dir:
+        snapshots = _written(spark, snapshot_dir, f"{LATEST}, upto int")
+        newest = snapshots.agg(F.max("upto")).first()[0]
+        if newest is not None:
+            covered = snapshots.where(F.col("upto") == newest).withColumnRenamed("upto", "batch")
+            rows = rows.where(F.col("batch") > newest).unionByName(covered)
     return first_per_group(rows, ["ipp"], [F.col("batch").desc()]).drop("batch")
 
 
-def snapshot_latest_objections(spark: SparkSession, out_dir: str, snapshot_dir: str) -> int:
-    """Write the current latest objection per identifier as a new snapshot folder
-    ``upto=<last batch>`` and return that batch number. Earlier snapshots and
-    change folders are left in place; readers given ``snapshot_dir`` skip them.
+def snapshot_latest_objections(spark: SparkSession, out_dir: str, snapshot_dir: str) -> int | None:
+    """Write the latest objection per identifier as a new snapshot folder
+    ``upto=<batch>`` and return that batch number, or null if there is none yet.
+
+    The batch is chosen first and nothing later enters the snapshot, so a batch
+    that lands meanwhile is read beside it. The newest batch may still be being
+    written and is left out; all before it are complete. Earlier snapshots and
+    change folders stay in place; readers given ``snapshot_dir`` skip them.
     """
-    current = read_latest_objections(spark, out_dir, snapshot_dir)
-    upto = spark.read.parquet(out_dir).agg(F.max("batch")).first()[0]
+    newest = _written(spark, out_dir, f"{LATEST}, batch int").agg(F.max("batch")).first()[0]
+    if not newest:
+        return None
+    upto = newest - 1
+    current = read_latest_objections(spark, out_dir, snapshot_dir, upto)
     current.write.mode("overwrite").parquet(f"{snapshot_dir}/upto={upto}")
     return upto
 
@@ -179,4 +192,4 @@ def start_orphan_objections(
 
 def read_orphan_objections(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rejects written so far by the orphan-objection stream."""
-    return spark.read.parquet(out_dir)
+    return _written(spark, out_dir, "ipp string, motif string")
