@@ -78,3 +78,15 @@ def collect_old_identifiers(crosswalk: DataFrame) -> DataFrame:
         .groupBy(F.col("ipp_ref").alias("ipp"))
         .agg(F.sort_array(F.collect_list("ipp")).alias("ipp_anciens"))
     )
+
+
+def active_with_old_identifiers(crosswalk: DataFrame) -> DataFrame:
+    """Every active identifier with those merged into it, from one aggregation.
+
+    ``ipp_anciens`` is ascending, and null where nothing was merged.
+    """
+    old = F.sort_array(F.collect_list(F.when(F.col("statut") == C.DEPRECATED, F.col("ipp"))))
+    groups = crosswalk.groupBy(F.col("ipp_ref").alias("ipp")).agg(
+        F.bool_or(F.col("statut") == C.ACTIVE).alias("active"), old.alias("old")
+    )
+    return groups.where("active").select("ipp", F.when(F.size("old") > 0, F.col("old")).alias("ipp_anciens"))

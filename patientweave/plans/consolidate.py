@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patientweave.functions import clean as C
 from patientweave.operators import identity as I
 from patientweave.operators import survivorship as S
 from patientweave.operators import typed as T
@@ -93,9 +94,10 @@ def consolidate_patients(
     Parts that a caller does not need can be left out, so lighter reports do not
     pay for joins they would discard.
     """
-    df = active_persons(p)
     if with_old:
-        df = df.join(I.collect_old_identifiers(p.crosswalk), "ipp", "left")
+        df = S.dedupe_by_key(p.patients).join(I.active_with_old_identifiers(p.crosswalk), "ipp")
+    else:
+        df = active_persons(p)
     if with_addresses:
         df = df.join(consolidate_addresses(p.addresses, p.crosswalk), "ipp", "left")
     if with_objection:
@@ -141,21 +143,42 @@ def research_usable_patients(p: Prepared) -> DataFrame:
     return latest.join(published_identifiers(p), "ipp", "left_semi").select("ipp", "date_recueil")
 
 
-def element_count(column: str):
-    """Size of an array column, 0 when the array is missing."""
-    return F.when(F.col(column).isNull(), F.lit(0)).otherwise(F.size(column)).cast("int")
+def counted_records(p: Prepared) -> DataFrame:
+    """Each active patient with the number of its old identifiers and addresses and
+    its latest objection. Child rows are counted, never gathered."""
+    old = p.crosswalk.where(F.col("statut") == C.DEPRECATED).groupBy(F.col("ipp_ref").alias("ipp")).agg(F.count("*").alias("n_old"))
+    addresses = consolidate_address_rows(p.addresses, p.crosswalk).groupBy("ipp").agg(F.count("*").alias("n_addresses"))
+    df = active_persons(p).join(old, "ipp", "left").join(addresses, "ipp", "left")
+    df = df.join(consolidate_objections(p.objections, p.crosswalk), "ipp", "left")
+    return df.withColumns({c: F.coalesce(c, F.lit(0)).cast("int") for c in ("n_old", "n_addresses")})
 
 
 def enrich_records(p: Prepared) -> DataFrame:
     """What each active patient carries: number of old identifiers and addresses,
     and its latest objection."""
-    return consolidate_patients(p).select(
-        "ipp",
-        element_count("ipp_anciens").alias("n_old"),
-        element_count("adresses").alias("n_addresses"),
-        "opposition",
-        "date_recueil",
-    )
+    return counted_records(p).select("ipp", "n_old", "n_addresses", "opposition", "date_recueil")
+
+
+def output_totals(p: Prepared, as_of) -> DataFrame:
+    """One row summarising the resources published from these extracts."""
+    counted = {
+        "male": F.col("sexe") == "male",
+        "female": F.col("sexe") == "female",
+        "unknown_gender": F.col("sexe") == "unknown",
+        "active": F.col("date_fin_validite").isNull() | (F.col("date_fin_validite") > F.lit(as_of)),
+        "usual_names": F.col("nom_usuel").isNotNull(),
+        "deaths": F.col("date_deces").isNotNull(),
+        "objection_true": F.col("opposition"),
+        "objection_false": ~F.col("opposition"),
+        "objection_absent": F.col("opposition").isNull(),
+    }
+    totals = {name: F.count_if(condition) for name, condition in counted.items()}
+    totals["patients"] = F.count("*")
+    totals["identifiers"] = F.coalesce(F.sum(F.col("n_old") + 1), F.lit(0)).cast("bigint")
+    totals["addresses"] = F.coalesce(F.sum("n_addresses"), F.lit(0)).cast("bigint")
+    order = ["patients", "male", "female", "unknown_gender", "active", "identifiers", "addresses", "usual_names", "deaths"]
+    order += ["objection_true", "objection_false", "objection_absent"]
+    return counted_records(p).agg(*[totals[name].alias(name) for name in order])
 
 
 def validity_flag(p: Prepared, as_of) -> DataFrame:
