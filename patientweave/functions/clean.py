@@ -119,14 +119,19 @@ def title_case(c: Column | str) -> Column:
     return F.initcap(_col(c))
 
 
+# A whole JSON array whose elements are all strings or null.
+_JSON_NAME = r'\s*(?:"(?:[^"\\]|\\.)*+"|null)\s*'
+NAME_LIST = rf"(?s)^\s*\[(?:\s*|{_JSON_NAME}(?:,{_JSON_NAME})*+)\]\s*\z"
+
+
 def clean_given_names(c: Column | str) -> Column:
     """Parse a JSON array of names, then trim and title-case each element in order.
 
-    Text that is not a JSON array gives null; null and empty elements are kept.
+    Text that is not a JSON array of strings gives null; null and empty elements are kept.
     """
     raw = _col(c)
     parsed = F.when(
-        raw.rlike(r"(?s)^\s*\[.*\]\s*$"), F.from_json(raw, "array<string>")
+        raw.rlike(NAME_LIST), F.from_json(raw, "array<string>")
     )
     return F.transform(parsed, lambda name: title_case(trim_spaces(name)))
 

@@ -37,29 +37,34 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 
 def _initial_state(registry: DataFrame) -> DataFrame:
-    """Per identifier: terminal outcome if the walk stops there, else the first move."""
-    reg = registry.select("ipp", "statut", F.col("ipp_principal").alias("tgt"))
-    known = registry.select(F.col("ipp").alias("tgt"), F.lit(True).alias("tgt_known"))
-    base = reg.join(known, "tgt", "left")
-    statut, tgt = F.col("statut"), F.col("tgt")
-    outcome = (
-        F.when(statut == C.ACTIVE, F.lit("resolved"))
-        .when(
-            statut == C.DEPRECATED,
-            F.when(tgt.isNull(), F.lit("orphan")).when(F.col("tgt_known").isNull(), F.lit("dangling")),
-        )
-        .when(F.lit(True), F.lit("unknown_status"))
-    )
-    return base.select(
-        "ipp",
-        "tgt",
-        outcome.alias("outcome"),
-    ).select(
+    """Per identifier: terminal outcome if the walk stops there, else the first move.
+
+    Only deprecated rows with a target are joined with the registry; the many rows
+    without one would all meet in one partition.
+    """
+    moves = (F.col("statut") == C.DEPRECATED) & F.col("ipp_principal").isNotNull()
+    moves = F.coalesce(moves, F.lit(False))
+    ends = registry.where(~moves).select(
         "ipp",
-        F.when(F.col("outcome").isNull(), F.col("tgt")).alias("nxt"),
-        F.when(F.col("outcome").isNull(), F.lit(1)).otherwise(F.lit(0)).alias("hops"),
-        "outcome",
-        F.when(F.col("outcome") == "resolved", F.col("ipp")).alias("root"),
+        F.lit(None).cast("string").alias("nxt"),
+        F.lit(0).alias("hops"),
+        F.when(F.col("statut") == C.ACTIVE, F.lit("resolved"))
+        .when(F.col("statut") == C.DEPRECATED, F.lit("orphan"))
+        .otherwise(F.lit("unknown_status"))
+        .alias("outcome"),
+        F.when(F.col("statut") == C.ACTIVE, F.col("ipp")).alias("root"),
+    )
+    known = registry.select(F.col("ipp").alias("known"))
+    starts = registry.where(moves).join(known, F.col("ipp_principal") == F.col("known"), "left")
+    found = F.col("known").isNotNull()
+    return ends.unionByName(
+        starts.select(
+            "ipp",
+            F.when(found, F.col("ipp_principal")).alias("nxt"),
+            F.when(found, F.lit(1)).otherwise(F.lit(0)).alias("hops"),
+            F.when(~found, F.lit("dangling")).alias("outcome"),
+            F.lit(None).cast("string").alias("root"),
+        )
     )
 
 
@@ -177,23 +182,25 @@ def _resolve_cycles(edges: DataFrame, n: int) -> DataFrame:
     )
 
 
-def merge_chain_resolution(registry: DataFrame) -> DataFrame:
+def merge_chain_resolution(registry: DataFrame, cycles: bool = True) -> DataFrame:
     """Per registered identifier: the active root its merge chain reaches, the
     number of hops, and the outcome (resolved, orphan, dangling, unknown_status
     or cycle). ``registry`` is the latest row per identifier.
 
     Finished rows never change, so each round rewrites only the rows still
-    walking; finished ones are kept as the checkpointed parts they were
-    written in.
+    walking and looks up only rows that some target names. Without ``cycles``,
+    identifiers that feed a cycle are left out.
     """
     spark = registry.sparkSession
     ensure_checkpoint_dir(spark)
     state = _checkpoint(_initial_state(registry))
     done_parts = [state.where(F.col("outcome").isNotNull())]
     pending = state.where(F.col("outcome").isNull())
+    targets = pending.select(F.col("nxt").alias("ipp")).distinct()
+    named = _checkpoint(done_parts[0].join(targets, "ipp", "left_semi"))
     left = None
     while True:
-        moved = _checkpoint(_jump_round(pending, _union(done_parts)))
+        moved = _checkpoint(_jump_round(pending, _union([named, *done_parts[1:]])))
         counts = moved.agg(
             F.sum(F.when(F.col("outcome").isNull(), 1).otherwise(0)).alias("pending"),
             F.count(F.lit(1)).alias("moved"),
@@ -204,7 +211,7 @@ def merge_chain_resolution(registry: DataFrame) -> DataFrame:
         if left == 0 or finished == 0:
             break
     resolved = _union(done_parts).select("ipp", "root", F.col("hops").cast("int").alias("hops"), "outcome")
-    if left == 0:
+    if left == 0 or not cycles:
         return resolved
     edges = registry.join(pending.select("ipp"), "ipp", "left_semi").select(
         "ipp", F.col("ipp_principal").alias("nxt")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from patientweave.functions import clean as C
 from patientweave.operators.typed import PERSON_COLUMNS
+from patientweave.session import ensure_checkpoint_dir
 from patientweave.sources.extracts import Sources
 
 # Table name of each extract, in profile order.
@@ -166,7 +167,7 @@ def patient_row_conflicts(typed_patients: DataFrame) -> DataFrame:
 def postcode_anomalies(typed_addresses: DataFrame, domestic: str = "France") -> DataFrame:
     """Domestic addresses whose postcode is missing or not five digits, unchanged."""
     domestic_row = F.col("pays").isNull() | (F.col("pays") == domestic)
-    bad = F.col("code_postal").isNull() | ~F.col("code_postal").rlike(r"^[0-9]{5}$")
+    bad = F.col("code_postal").isNull() | ~F.col("code_postal").rlike(r"^[0-9]{5}\z")
     return typed_addresses.where(domestic_row & bad).select(
         "ipp",
         "ligne_adresse",
@@ -245,6 +246,8 @@ def duplicate_patient_groups(persons: DataFrame) -> DataFrame:
         F.get(F.col("prenoms"), 0).alias("prenom"),
         "date_naissance",
     ).where(F.col("nom_naissance").isNotNull() & F.col("prenom").isNotNull() & F.col("date_naissance").isNotNull())
+    ensure_checkpoint_dir(persons.sparkSession)
+    keyed = keyed.checkpoint()  # read twice below
     key = ["nom_naissance", "prenom", "date_naissance"]
     groups = keyed.groupBy(*key).agg(F.min("ipp").alias("group_ipp"), F.count(F.lit(1)).alias("group_size"))
     return keyed.join(groups.where(F.col("group_size") >= 2), key, "inner").select(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patientweave.functions import clean as C
+from patientweave.operators.profiling import postcode_anomalies
 
 
 def one_column(spark, values):
@@ -127,3 +128,21 @@ def test_address_match_key_collapses_ascii_whitespace(spark):
     out = apply(spark, C.address_match_key, ["12  Rue\tde la\nPaix", "12 rue de la paix", None])
     assert out["12  Rue\tde la\nPaix"] == out["12 rue de la paix"] == "12 rue de la paix"
     assert out[None] is None
+
+
+@pytest.mark.parametrize("text", ['["a"],["b"]', "[1,2]", '["a"', '["a",]', '{"a":1}', '["a"] x', '[["a"]]', "a"])
+def test_name_lists_take_only_arrays_of_strings(spark, text):
+    assert apply(spark, C.clean_given_names, [text])[text] is None
+
+
+def test_name_lists_keep_null_empty_and_quoted_elements(spark):
+    lists = {'["a b",null,""]': ["A B", None, ""], " [ ] ": [], '["a\\"],[\\"b"]': ['A"],["b']}
+    assert apply(spark, C.clean_given_names, list(lists)) == lists
+
+
+def test_postcodes_with_a_line_break_are_malformed(spark):
+    rows = [("1", "75001\n"), ("2", "75001"), ("3", None)]
+    df = spark.createDataFrame(rows, "ipp string, code_postal string")
+    for column in ("ligne_adresse", "ville", "pays"):
+        df = df.withColumn(column, F.lit(None).cast("string"))
+    assert {r.ipp: r.issue for r in postcode_anomalies(df).collect()} == {"1": "malformed", "3": "missing"}
