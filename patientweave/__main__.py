@@ -28,9 +28,7 @@ from patientweave.streaming import objections as ST
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
     as_of = dt.date.fromisoformat(args.as_of) if args.as_of else dt.date.today()
-    sources = load_sources(
-        spark, args.input, fmt=args.format, spread=True, multi_line=not args.single_line_csv
-    )
+    sources = load_sources(spark, args.input, fmt=args.format, multi_line=args.multi_line_csv)
     counts = patient_index_build(
         spark, sources, args.output, as_of, args.system, args.extension_url, args.single_file
     )
@@ -65,7 +63,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     out = args.output.rstrip("/")
     upto = ST.snapshot_latest_objections(spark, f"{out}/latest", f"{out}/snapshots")
-    print(f"snapshot of latest objections up to batch {upto}")
+    print("nothing to snapshot yet" if upto is None else f"snapshot of latest objections up to batch {upto}")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -81,9 +79,9 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--extension-url", default=DEFAULT_EXTENSION_URL, help="research-objection extension URL")
     b.add_argument("--single-file", action="store_true", help="write each output as one file")
     b.add_argument(
-        "--single-line-csv",
+        "--multi-line-csv",
         action="store_true",
-        help="CSV values never span lines, so large CSV extracts can be split across tasks",
+        help="quoted CSV values may span lines; each CSV file is then read by one task",
     )
 
     s = commands.add_parser("stream", help="follow objection files as they land")

@@ -65,12 +65,12 @@ def all_text_schema(columns: list[str] | tuple[str, ...]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
-def csv_scan_strings(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def csv_scan_strings(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read a UTF-8 comma-separated file with a header, every column as nullable text.
 
     Quotes inside quoted fields are doubled; padding is kept, and empty fields
-    read as null. ``multi_line`` lets quoted values span lines; turn it off for
-    large single files known to hold no line breaks, so they can be split.
+    read as null. Large files are split over tasks; ``multi_line`` lets quoted
+    values span lines instead, at the price of one task per file.
     """
     return (
         spark.read.option("header", True)
@@ -114,12 +114,11 @@ def check_required(name: str, df: DataFrame, required: tuple[str, ...]) -> DataF
 
 
 def read_table(
-    spark: SparkSession, folder: str, table: str, fmt: str = "parquet", multi_line: bool = True
+    spark: SparkSession, folder: str, table: str, fmt: str = "parquet", multi_line: bool = False
 ) -> DataFrame:
     """Read one extract from ``folder`` as ``<table>.parquet`` or ``<table>.csv``.
 
-    CSV extracts are read with quoted values allowed to span lines unless
-    ``multi_line`` is off, which lets Spark split large files across tasks.
+    ``multi_line`` allows quoted CSV values to span lines.
     """
     if fmt == "parquet":
         return spark.read.parquet(f"{folder}/{table}.parquet")
@@ -128,54 +127,23 @@ def read_table(
     raise ValueError(f"unknown extract format {fmt!r}")
 
 
-# Inputs scanned in fewer splits than this may be spread over the cores; each
-# split holds at most spark.sql.files.maxPartitionBytes, so the shuffle that
-# spreads them is bounded by this many times that size.
-SPREAD_MAX_SPLITS = 16
-
-
-def spread_small_input(df: DataFrame, parallelism: int | None = None) -> DataFrame:
-    """Spread a table read from fewer file splits than there are cores.
-
-    A scan has one task per split, so an extract delivered as one or two large
-    row groups would be cleaned, joined and pre-aggregated by one task. Only
-    inputs of fewer than ``SPREAD_MAX_SPLITS`` splits are spread, so the
-    round-robin shuffle is small, bounded and skew-free; larger inputs keep
-    their scan partitioning and pay no shuffle.
-    """
-    try:
-        target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without RDD access (Spark Connect) keep the scan as it is
-        return df
-    if splits < min(target, SPREAD_MAX_SPLITS):
-        return df.repartition(target)
-    return df
-
-
 def load_sources(
     spark: SparkSession,
     folder: str,
     fmt: str = "parquet",
     drop_ghosts: bool = True,
-    spread: bool = False,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> Sources:
     """Load the four extracts as a named bundle, checking required columns by name.
 
     The ghost column of the patients extract is dropped unless ``drop_ghosts``
-    is off (profiles describe the extracts as delivered). ``spread`` applies
-    ``spread_small_input`` to each extract, for plans whose first stage does
-    more than a projection.
+    is off (profiles describe the extracts as delivered).
     """
     frames = {}
     for name, table in TABLES.items():
         df = check_required(name, read_table(spark, folder, table, fmt, multi_line), REQUIRED_COLUMNS[name])
         if name == "patients" and drop_ghosts:
             df = drop_ghost_columns(df)
-        if spread:
-            df = spread_small_input(df)
         frames[name] = df
     return Sources(**frames)
 

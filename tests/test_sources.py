@@ -32,7 +32,7 @@ def test_csv_scan_keeps_text_exactly(spark):
         '"tab\there","","Opposé",\n'
         ',"line\nbreak","say ""hi""",\n',
     )
-    rows = X.csv_scan_strings(spark, path).collect()
+    rows = X.csv_scan_strings(spark, path, multi_line=True).collect()
     assert [tuple(r) for r in rows] == [
         ("  padded  ", "with, comma", '["Marie "," claire"]', None),
         ("tab\there", None, "Opposé", None),
