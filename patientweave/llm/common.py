@@ -38,7 +38,6 @@ def shrunk_rate(groups: DataFrame, n: str, hits: str, prior: Column) -> Column:
     """
     chance = prior * (1 - prior)
     spread = F.pow(F.col(hits) - F.col(n) * prior, F.lit(2)) / F.col(n)
-    total = groups.agg(F.struct(F.sum(n).alias("n"), F.sum(spread - chance).alias("extra"), F.avg(chance).alias("chance")).alias("total")).scalar()
-    between = total["extra"] / total["n"]
-    weight = F.when(between > 0, F.greatest(F.lit(1.0), total["chance"] / between - 1)).otherwise(total["n"])
+    between = F.sum(spread - chance) / F.sum(n)
+    weight = groups.agg(F.when(between > 0, F.greatest(F.lit(1.0), F.avg(chance) / between - 1)).otherwise(F.sum(n))).scalar()
     return (F.col(hits) + weight * prior) / (F.col(n) + weight)
