@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from patientweave.llm.common import saved, shrunk_rate, words_of
 
 TRAINING_ROWS = 20_000  # labelled documents to train on, at most
-WORD_FEATURES = 1 << 15
+WORD_FEATURES = 1 << 12  # every training step handles one weight per feature, whatever the number of documents
 COUNTS = ["log_words", "word_length", "distinct_share", "symbol_share", "mark_share"]
 CERTAIN = 12.0  # log odds beyond which evidence isn't counted
 
