@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patientweave.llm.common import saved
+
 MOST_OF_PAGES = 0.05  # a line on more than this share of a host's pages is boilerplate
 FEWEST_PAGES = 5  # and on at least so many pages
 
@@ -43,7 +45,8 @@ def drop_boilerplate(
     pages without a host form a host of their own; all columns are kept.
     """
     pages = pages.drop("n_dropped")
-    common = boilerplate_lines(pages, host_col, text_col, ratio, fewest)
+    # stored, so that its size is known before the join: if small, whole texts aren't shuffled
+    common = saved(boilerplate_lines(pages, host_col, text_col, ratio, fewest), "boilerplate-lines")
     joined = pages.join(common, pages[host_col].eqNullSafe(common["_host"]), "left")
     own = F.expr(f"filter(split(`{text_col}`, '\\n'), x -> not array_contains(_common, xxhash64(x)))")
     n_lines = F.size(F.split(F.col(text_col), "\n"))
