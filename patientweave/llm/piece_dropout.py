@@ -10,6 +10,7 @@ text they came from.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
@@ -47,8 +48,13 @@ class PieceCoder:
         self.lines_apart = not any("\n" in piece for piece in pieces)
         self.limit = int(dropout * (1 << 32))
         self.seed, self.remember = seed, remember
+        self.older: list[dict[str | tuple[str], bytes]] = [{} for _ in range(VARIANTS)]
         self.known: list[dict[str | tuple[str], bytes]] = [{} for _ in range(VARIANTS)]
 
+    def _forget(self) -> None:
+        """Start a new memory; words of the last one are taken over when they come up again."""
+        self.older, self.known = self.known, [{} for _ in range(VARIANTS)]
+
     def segment(self, chunk: str, variant: int = 0) -> list[int]:
         """The ids of a chunk of text.
 
@@ -92,13 +98,16 @@ class PieceCoder:
 
     def _ids(self, chunk: str, variant: int) -> bytes:
         """The ids of a space and a chunk. Where lines meet, each side is remembered by itself."""
-        known, joined = self.known[variant], []
+        known, older, joined = self.known[variant], self.older[variant], []
         parts = chunk.split("\n") if self.lines_apart else [chunk]
         for n, part in enumerate(parts):
             name = (part,) if n else part  # behind a line feed there is no space
             if name not in known:
-                text = "\n" + part if n else " " + part
-                known[name] = np.array(self.segment(text, variant), dtype="<u4").tobytes()
+                if name in older:
+                    known[name] = older[name]
+                else:
+                    ids = self.segment("\n" + part if n else " " + part, variant)
+                    known[name] = struct.pack(f"<{len(ids)}I", *ids)
             joined.append(known[name])
         return b"".join(joined)
 
@@ -106,8 +115,8 @@ class PieceCoder:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        if sum(map(len, self.known)) > self.remember:
-            self.known = [{} for _ in range(VARIANTS)]
+        if sum(map(len, self.known)) > self.remember // 2:
+            self._forget()
         spaced = " " + text  # the model puts a space before every text
         chunks = [chunk[1:] for chunk in CHUNK.findall(spaced)] if "  " in spaced else text.split(" ")
         found = list(map(self.known[variant].get, chunks))
