@@ -18,15 +18,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patientweave.operators import consent as CN
 from patientweave.operators import fhir as FH
 from patientweave.operators import identity as I
 from patientweave.operators import merge_chains as M
 from patientweave.operators import profiling as PR
 from patientweave.operators import rejects as R
+from patientweave.operators import search_index as SI
 from patientweave.operators import survivorship as S
 from patientweave.operators import typed as T
 from patientweave.plans import batch_job as B
 from patientweave.plans import consolidate as CO
+from patientweave.plans import publication as PB
 from patientweave.session import fixed_dir
 from patientweave.sources import extracts as X
 from patientweave.sources import sinks
@@ -456,6 +459,60 @@ def recovered_child_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def lost_record_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Published patients who may be those of records that lead to no active identifier."""
+    p = _prepared(spark, folder, shared=True)
+    return PB.lost_record_matches(p, M.merge_chain_resolution(p.registry))
+
+
+# Further publications --------------------------------------------------------
+
+
+def fhir_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every resource without its empty elements, and how many there were."""
+    return FH.fhir_cleanup(_resources(spark, folder))
+
+
+def consent_resources(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the known answers on research use as Consent resources, one per line, and return them."""
+    table = _written(spark, folder, "consents", CN.consent_resources(research_objection_latest(spark, folder)))
+    sinks.write_ndjson(table.select(F.col("consent_json").alias("fhir_json")), fixed_dir(spark, "consents_ndjson", folder))
+    return table
+
+
+def patient_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the index of published patients by name, birth date, gender and place, and return it."""
+    p = _prepared(spark, folder, shared=True)
+    addresses = CO.consolidate_address_rows(p.addresses, p.crosswalk).join(CO.published_identifiers(p), "ipp", "left_semi")
+    return _written(spark, folder, "patient_search_index", SI.patient_search_index(CO.active_persons(p), addresses))
+
+
+def chain_resolved_publication(spark: SparkSession, folder: str) -> DataFrame:
+    """Write resources gathered through whole merge chains, and a report of the chains that lead nowhere."""
+    p = _prepared(spark, folder, shared=True)
+    chains = M.merge_chain_resolution(p.registry)
+    _written(spark, folder, "broken_merge_chains", PB.broken_chains(chains))
+    resources = FH.fhir_patient(CO.consolidated(PB.through_chains(p, chains)), REPORT_DATE)
+    return _written(spark, folder, "chain_resolved_publication", FH.fhir_json(resources))
+
+
+def incremental_publication(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the publication of what was known on ``REPORT_DATE`` up to date, and list the changes.
+
+    Each table is written to its own folder from tables already complete, so a run that
+    stops leaves nothing that the next one doesn't replace.
+    """
+
+    def publication(sources: X.Sources) -> DataFrame:
+        return FH.fhir_json(FH.fhir_patient(CO.consolidated(CO.prepare(sources, materialize=True)), REPORT_DATE))
+
+    sources = _sources(spark, folder)
+    before = _written(spark, folder, "publication_before", publication(PB.known_by(sources, REPORT_DATE)))
+    changes = _written(spark, folder, "publication_changes", PB.publication_changes(before, publication(sources)))
+    _written(spark, folder, "publication", PB.apply_changes(before, changes))
+    return changes
+
+
 # Batch job and streams -------------------------------------------------------
 
 
