@@ -2,12 +2,13 @@
 
 For each host, the pages that contain a line are divided by all pages of the host. Lines
 above a ratio are boilerplate (menus, notices, footers) and are dropped from the host's
-pages.
+pages. Lines of pages that were copied often are above it too, so the lines are counted again
+on the pages that are mostly text of their own: only what is common there is boilerplate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patientweave.llm.common import saved
@@ -16,42 +17,54 @@ MOST_OF_PAGES = 0.05  # a line on more than this share of a host's pages is boil
 FEWEST_PAGES = 5  # and on at least so many pages
 
 
-def boilerplate_lines(pages: DataFrame, host_col: str, text_col: str, ratio: float, fewest: int) -> DataFrame:
-    """Each host's boilerplate lines as an array of hashes.
+def common_lines(lines: DataFrame, ratio: float, fewest: int) -> DataFrame:
+    """The lines on many of a host's pages, as one array of hashes for each host.
 
+    ``lines`` has a row for each page: _host and _lines, the hashes of its distinct lines.
     The arrays are bounded: as each of its lines is on more than ``ratio`` of the pages, a
-    host has fewer boilerplate lines than its pages have lines on average, divided by
-    ``ratio``.
+    host has fewer common lines than its pages have lines on average, divided by ``ratio``.
     """
-    lines = pages.select(
-        F.col(host_col).alias("_host"),
-        F.expr(f"array_distinct(transform(filter(split(`{text_col}`, '\\n'), x -> x rlike '[^ \\t-\\r]'), x -> xxhash64(x)))").alias("_lines"),
-    )
     counts = lines.select("_host", F.explode("_lines").alias("_line")).groupBy("_host", "_line").agg(F.count("*").alias("_pages"))
-    hosts = pages.groupBy(F.col(host_col).alias("_site")).agg(F.count("*").alias("_total"))
+    hosts = lines.groupBy(F.col("_host").alias("_site")).agg(F.count("*").alias("_total"))
     common = counts.where(F.col("_pages") >= fewest).join(hosts, F.col("_host").eqNullSafe(F.col("_site")))
     common = common.where(F.col("_pages") > ratio * F.col("_total"))
     return common.groupBy("_host").agg(F.collect_list("_line").alias("_common"))
 
 
+def boilerplate_lines(pages: DataFrame, host_col: str, text_col: str, ratio: float, fewest: int) -> DataFrame:
+    """Each host's boilerplate lines as an array of hashes."""
+    hashes = F.expr(f"array_distinct(transform(filter(split(`{text_col}`, '\\n'), x -> x rlike '[^ \\t-\\r]'), x -> xxhash64(x)))")
+    lines = pages.select(F.col(host_col).alias("_host"), hashes.alias("_lines"))
+    # stored, so that its size is known before the join: if small, whole texts aren't shuffled
+    common = saved(common_lines(lines, ratio, fewest), "common-lines")
+    joined = pages.join(common, pages[host_col].eqNullSafe(common["_host"]))
+    mostly_own = 2 * F.length(F.array_join(own_lines(text_col), "\n")) >= F.length(F.col(text_col))
+    framed = joined.where(mostly_own).select("_host", F.array_intersect(hashes, "_common").alias("_lines"))
+    return common_lines(saved(framed, "common-lines-of-own-pages"), ratio, fewest)
+
+
+def own_lines(text_col: str) -> Column:
+    """The lines of a text that aren't among the hashes in _common."""
+    return F.expr(f"filter(split(`{text_col}`, '\\n'), x -> not array_contains(_common, xxhash64(x)))")
+
+
 def drop_boilerplate(
     pages: DataFrame, host_col: str = "source", text_col: str = "text", ratio: float = MOST_OF_PAGES, fewest: int = FEWEST_PAGES
 ) -> DataFrame:
     """The pages with boilerplate lines taken out of their text, and n_dropped, the number taken out.
 
-    A page on which boilerplate makes up most of the text is left whole: it is a copy of
-    other pages rather than a page within a frame, and dropping its lines from every copy
-    would lose the content. Blank lines are never boilerplate. A null text stays null;
-    pages without a host form a host of their own; all columns are kept.
+    Boilerplate goes from every page, however little else is on it. Lines that are common only
+    on copies of other pages stay, as dropping them from every copy would lose the content; if
+    all pages of a host are mostly common lines, they can't be told from copies and stay whole.
+    Blank lines are never boilerplate. A null text stays null; pages without a host form a
+    host of their own; all columns are kept.
     """
     pages = pages.drop("n_dropped")
-    # stored, so that its size is known before the join: if small, whole texts aren't shuffled
     common = saved(boilerplate_lines(pages, host_col, text_col, ratio, fewest), "boilerplate-lines")
     joined = pages.join(common, pages[host_col].eqNullSafe(common["_host"]), "left")
-    own = F.expr(f"filter(split(`{text_col}`, '\\n'), x -> not array_contains(_common, xxhash64(x)))")
-    n_lines = F.size(F.split(F.col(text_col), "\n"))
-    joined = joined.withColumn("_own", F.when(F.col("_common").isNotNull(), own)).withColumn("_cleaned", F.array_join("_own", "\n"))
-    cleans = F.coalesce((F.size("_own") < n_lines) & (2 * F.length("_cleaned") >= F.length(F.col(text_col))), F.lit(False))
-    kept = {text_col: F.when(cleans, F.col("_cleaned")).otherwise(F.col(text_col))}
-    dropped = F.when(cleans, n_lines - F.size("_own")).otherwise(0).cast("long").alias("n_dropped")
+    joined = joined.withColumn("_own", F.when(F.col("_common").isNotNull(), own_lines(text_col)))
+    n_dropped = F.size(F.split(F.col(text_col), "\n")) - F.size("_own")
+    cleans = F.col("_own").isNotNull() & (n_dropped > 0)
+    kept = {text_col: F.when(cleans, F.array_join("_own", "\n")).otherwise(F.col(text_col))}
+    dropped = F.when(cleans, n_dropped).otherwise(0).cast("long").alias("n_dropped")
     return joined.select(*[kept[c].alias(c) if c in kept else pages[c] for c in pages.columns], dropped)
