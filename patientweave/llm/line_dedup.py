@@ -14,32 +14,34 @@ from pyspark.sql import functions as F
 from patientweave.llm.common import saved
 
 MOST_OF_PAGES = 0.05  # a line on more than this share of a host's pages is boilerplate
-FEWEST_PAGES = 5  # and on at least so many pages
+FEWEST_PAGES = 5  # and on at least so many pages, or on more than half of a smaller host's
 
 
 def common_lines(lines: DataFrame, ratio: float, fewest: int) -> DataFrame:
     """The lines on many of a host's pages, as one array of hashes for each host.
 
-    ``lines`` has a row for each page: _host and _lines, the hashes of its distinct lines.
+    ``lines`` has a row for each page: _host, _lines, the hashes of its distinct lines, and
+    _all, the number of the host's pages if ``lines`` lacks some of them. On hosts too small
+    for ``fewest``, common lines are on more than half as many pages as the host has, and on two at least.
     The arrays are bounded: as each of its lines is on more than ``ratio`` of the pages, a
     host has fewer common lines than its pages have lines on average, divided by ``ratio``.
     """
     counts = lines.select("_host", F.explode("_lines").alias("_line")).groupBy("_host", "_line").agg(F.count("*").alias("_pages"))
-    hosts = lines.groupBy(F.col("_host").alias("_site")).agg(F.count("*").alias("_total"))
-    common = counts.where(F.col("_pages") >= fewest).join(hosts, F.col("_host").eqNullSafe(F.col("_site")))
-    common = common.where(F.col("_pages") > ratio * F.col("_total"))
-    return common.groupBy("_host").agg(F.collect_list("_line").alias("_common"))
+    hosts = lines.groupBy(F.col("_host").alias("_site")).agg(F.count("*").alias("_total"), F.greatest(F.count("*"), F.max("_all")).alias("_all"))
+    common = counts.where(F.col("_pages") >= min(fewest, 2)).join(hosts, F.col("_host").eqNullSafe(F.col("_site")))
+    common = common.where((F.col("_pages") > ratio * F.col("_total")) & ((F.col("_pages") >= fewest) | (2 * F.col("_pages") > F.col("_all"))))
+    return common.groupBy("_host", "_all").agg(F.collect_list("_line").alias("_common"))
 
 
 def boilerplate_lines(pages: DataFrame, host_col: str, text_col: str, ratio: float, fewest: int) -> DataFrame:
     """Each host's boilerplate lines as an array of hashes."""
     hashes = F.expr(f"array_distinct(transform(filter(split(`{text_col}`, '\\n'), x -> x rlike '[^ \\t-\\r]'), x -> xxhash64(x)))")
-    lines = pages.select(F.col(host_col).alias("_host"), hashes.alias("_lines"))
+    lines = pages.select(F.col(host_col).alias("_host"), hashes.alias("_lines"), F.lit(0).cast("long").alias("_all"))
     # stored, so that its size is known before the join: if small, whole texts aren't shuffled
     common = saved(common_lines(lines, ratio, fewest), "common-lines")
     joined = pages.join(common, pages[host_col].eqNullSafe(common["_host"]))
     mostly_own = 2 * F.length(F.array_join(own_lines(text_col), "\n")) >= F.length(F.col(text_col))
-    framed = joined.where(mostly_own).select("_host", F.array_intersect(hashes, "_common").alias("_lines"))
+    framed = joined.where(mostly_own).select("_host", F.array_intersect(hashes, "_common").alias("_lines"), common["_all"])
     return common_lines(saved(framed, "common-lines-of-own-pages"), ratio, fewest)
 
 
