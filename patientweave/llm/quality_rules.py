@@ -31,8 +31,8 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     earlier one. n_repeat_words counts the words in windows of three words found twice or
     more in the text. A null text has no words.
     """
-    # Windows are compared by 64-bit hashes. Each hash gives up its high bits for the window's
-    # position, so one sort of plain numbers brings equal windows side by side, in order.
+    # Windows are compared by 64-bit hashes. One sort of hashes with positions brings equal
+    # windows side by side.
     steps = {
         "_text": F.coalesce(F.col(text_col), F.lit("")),
         "_words": words_of(F.col("_text")),
@@ -41,13 +41,9 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
             "if(size(_words) < 3, array(), transform(sequence(0, size(_words) - 3), "
             "i -> xxhash64(_words[i], _words[i + 1], _words[i + 2])))"
         ),
-        "_bits": F.expr("length(bin(size(_words)))"),
-        "_keys": F.expr("sort_array(transform(_windows, (hash, i) -> shiftleft(hash, _bits) | i))"),
-        "_twins": F.expr(
-            "filter(_keys, (key, i) -> shiftright(key, _bits) <=> shiftright(get(_keys, i - 1), _bits)"
-            " or shiftright(key, _bits) <=> shiftright(get(_keys, i + 1), _bits))"
-        ),
-        "_starts": F.expr("sort_array(transform(_twins, key -> key & (shiftleft(1L, _bits) - 1)))"),
+        "_keys": F.expr("sort_array(transform(_windows, (hash, i) -> named_struct('hash', hash, 'start', bigint(i))))"),
+        "_twins": F.expr("filter(_keys, (key, i) -> key.hash <=> get(_keys, i - 1).hash or key.hash <=> get(_keys, i + 1).hash)"),
+        "_starts": F.expr("sort_array(transform(_twins, key -> key.start))"),
         "n_words": F.expr("bigint(size(_words))"),
         "word_chars": F.expr("bigint(length(array_join(_words, '')))"),
         "n_symbols": F.regexp_count("_text", F.lit(SYMBOLS)).cast("long"),
