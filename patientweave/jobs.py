@@ -18,12 +18,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patientweave.operators import close_names as CL
 from patientweave.operators import consent as CN
 from patientweave.operators import fhir as FH
 from patientweave.operators import identity as I
 from patientweave.operators import merge_chains as M
+from patientweave.operators import places as PL
 from patientweave.operators import profiling as PR
 from patientweave.operators import rejects as R
+from patientweave.operators import residence as RS
 from patientweave.operators import search_index as SI
 from patientweave.operators import survivorship as S
 from patientweave.operators import typed as T
@@ -465,6 +468,28 @@ def lost_record_matches(spark: SparkSession, folder: str) -> DataFrame:
     return PB.lost_record_matches(p, M.merge_chain_resolution(p.registry))
 
 
+def close_family_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Family names one or two letters apart, with how many patients bear each."""
+    return CL.close_names(CL.family_names(CO.active_persons(_prepared(spark, folder))))
+
+
+def residence_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each published patient lived on any day, gaps and overlaps included."""
+    p = _prepared(spark, folder, shared=True)
+    return RS.residence_timeline(CO.consolidate_patients(p, with_old=False, with_objection=False))
+
+
+def address_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Each place with its usual spelling, whichever ways it was typed."""
+    p = _prepared(spark, folder)
+    return PL.address_directory(I.remap_keys(p.addresses, p.crosswalk))
+
+
+def postcode_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Proposed postcodes for domestic addresses where they are missing or damaged."""
+    return PL.postcode_repairs(_prepared(spark, folder).addresses)
+
+
 # Further publications --------------------------------------------------------
 
 
