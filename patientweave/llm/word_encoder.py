@@ -20,17 +20,19 @@ from tokenizers import Tokenizer, pre_tokenizers
 LETTERS = "[a-zß-öø-ÿ]+"
 LETTERS_AND_MARKS = f"^(?P<letters>{LETTERS})(?P<marks>[.,;:!?#$%&*|()-]*)$"
 WORDS_PER_CALL = 256
-CHARS_AT_ONCE = 1 << 24
+CHARS_AT_ONCE = 1 << 22
 TEXTS_AT_ONCE = 32
 
 
 class TextEncoder:
     """Encodes texts to unsigned 32-bit ids, without special tokens.
 
-    ``remember`` bounds the number of words kept in memory; a full memory is emptied.
+    ``remember`` bounds the bytes of the words and ids kept in memory; a full memory is emptied.
+    So a worker needs no more for a corpus with millions of different words. Beside them are
+    only the tokenizer and the words of a few million characters.
     """
 
-    def __init__(self, path: str, remember: int = 1_500_000):
+    def __init__(self, path: str, remember: int = 16 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.remember = remember
@@ -55,6 +57,10 @@ class TextEncoder:
         self.ids = np.empty(0, dtype="<u4")
         self.bounds = np.zeros(2, dtype=np.int64)
 
+    def remembered(self) -> int:
+        """Bytes of the words and ids in memory."""
+        return self.words.nbytes + self.ids.nbytes + self.bounds.nbytes
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in order; a null text has none."""
         at, sizes = 0, np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -66,6 +72,7 @@ class TextEncoder:
             else:
                 for encoding in self.tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False):
                     yield np.array(encoding.ids, dtype="<u4")
+            pa.default_memory_pool().release_unused()
             at = end
 
     def _encode_words(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -91,7 +98,7 @@ class TextEncoder:
         found = pc.extract_regex(words, LETTERS_AND_MARKS)
         plain = found.is_valid()
         parts = pa.concat_arrays([pc.if_else(plain, pc.struct_field(found, "letters"), words), pc.fill_null(pc.if_else(plain, pc.struct_field(found, "marks"), ""), "")])
-        if len(self.words) > self.remember:
+        if self.remembered() > self.remember:
             self._forget()
         places = pc.index_in(parts, self.words)
         if places.null_count:
