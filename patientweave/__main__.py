@@ -39,10 +39,9 @@ def build(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     out = args.output.rstrip("/")
     registry = read_table(spark, args.registry, TABLES["identifiants"], args.registry_format)
-    # the static side is written once, so micro-batches scan a small table
+    # written once, so micro-batches scan a small table; readers of the answers need the crosswalk
     identity_crosswalk(registry).write.mode("overwrite").parquet(f"{out}/static/crosswalk")
     registered_identifiers(registry).write.mode("overwrite").parquet(f"{out}/static/registered")
-    crosswalk = spark.read.parquet(f"{out}/static/crosswalk")
     registered = spark.read.parquet(f"{out}/static/registered")
 
     def files():
@@ -50,7 +49,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
     queries = [
         ST.start_latest_objections(
-            files(), crosswalk, f"{out}/latest", f"{out}/checkpoints/latest", args.once, args.every
+            files(), f"{out}/latest", f"{out}/checkpoints/latest", args.once, args.every
         ),
         ST.start_orphan_objections(
             files(), registered, f"{out}/rejects", f"{out}/checkpoints/rejects", args.once, args.every

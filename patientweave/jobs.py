@@ -40,6 +40,8 @@ from patientweave.streaming import objections as ST
 
 # Fixed validity date of the reproducible reports.
 REPORT_DATE = dt.date(2025, 1, 1)
+# How long an objection waits for the registration of its identifier.
+REGISTRATION_WAIT = "7 days"
 
 
 def _sources(spark: SparkSession, folder: str) -> X.Sources:
@@ -557,11 +559,21 @@ def objection_latest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Latest objection per patient maintained by a stream over the extract.
 
     A later call goes on from the saved progress."""
-    out = fixed_dir(spark, "objection_latest_stream", folder)
-    crosswalk = _written(spark, folder, "objection_crosswalk", I.identity_crosswalk(_sources(spark, folder).identifiants))
-    stream = ST.objection_table_stream(spark, folder, X.TABLES["opposition"])
-    ST.start_latest_objections(stream, crosswalk, f"{out}/changes", f"{out}/checkpoint").awaitTermination()
-    return ST.read_latest_objections(spark, f"{out}/changes")
+    out = fixed_dir(spark, "objection_latest_as_filed", folder)
+    stream = ST.table_stream(spark, folder, "opposition")
+    ST.start_latest_objections(stream, f"{out}/changes", f"{out}/checkpoint").awaitTermination()
+    return ST.read_latest_objections(spark, f"{out}/changes", I.identity_crosswalk(_sources(spark, folder).identifiants))
+
+
+def objection_waiting_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Objections placed on their patients though they may arrive before their identifier's registration.
+
+    Returns what has become of each when all waiting is over. A later call goes on from the saved progress."""
+    out = fixed_dir(spark, "objection_arrivals", folder)
+    for source in ("opposition", "identifiants"):
+        ST.start_arrivals(ST.table_stream(spark, folder, source), f"{out}/{source}", f"{out}/checkpoints/{source}").awaitTermination()
+    objections, registry = (ST.read_arrivals(spark, f"{out}/{source}", source) for source in ("opposition", "identifiants"))
+    return ST.placed_objections(objections, registry, REGISTRATION_WAIT, F.current_timestamp() + F.expr(f"interval {REGISTRATION_WAIT}"))
 
 
 def orphan_objection_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -570,6 +582,6 @@ def orphan_objection_stream(spark: SparkSession, folder: str) -> DataFrame:
     A later call goes on from the saved progress."""
     out = fixed_dir(spark, "orphan_objection_stream", folder)
     registered = _written(spark, folder, "registered_identifiers", R.registered_identifiers(_sources(spark, folder).identifiants))
-    stream = ST.objection_table_stream(spark, folder, X.TABLES["opposition"])
+    stream = ST.table_stream(spark, folder, "opposition")
     ST.start_orphan_objections(stream, registered, f"{out}/rejects", f"{out}/checkpoint").awaitTermination()
     return ST.read_orphan_objections(spark, f"{out}/rejects")

@@ -93,12 +93,13 @@ def typed_addresses(adresses: DataFrame) -> DataFrame:
     )
 
 
-def typed_objections(opposition: DataFrame) -> DataFrame:
-    """Every objection row typed: trimmed key, three-valued answer, collection date."""
+def typed_objections(opposition: DataFrame, *others: str) -> DataFrame:
+    """Every objection row typed: trimmed key, three-valued answer, collection date; ``others`` are kept as they are."""
     return opposition.select(
         C.clean_text("ipp").alias("ipp"),
         C.clean_tristate("opposition").alias("opposition"),
         C.parse_date("date_recueil").alias("date_recueil"),
+        *others,
     )
 
 

@@ -1,18 +1,23 @@
 """Research objections arriving as a stream of extract files.
 
-Two Structured Streaming jobs share the registry as a static side, written once
-to a table so micro-batches scan it instead of recomputing it:
+Three Structured Streaming jobs:
 
-* the latest answer per patient, kept as streaming aggregation state (the
+* the latest answer per identifier, kept as streaming aggregation state (the
   minimum of an ordering struct, so a late, older row never replaces a newer
   one) and emitted in update mode. Each micro-batch's changes are written to
   their own ``batch=<id>`` folder, overwritten on replay, so a restart from the
-  checkpoint neither loses nor doubles a change. Readers take the change of
-  the highest batch per patient.
+  checkpoint neither loses nor doubles a change. Answers stay under the
+  identifier they were filed under; readers take the change of the highest batch
+  and move it to the patient with the registry of that day, so a later merge or
+  registration moves the answers that came before it as well.
 * rejects of objection rows on identifiers unknown to the registry, appended
-  by the exactly-once file sink.
+  by the exactly-once file sink. The registry is written once to a table, so
+  micro-batches scan it instead of recomputing it.
+* objections and registry rows appended as they arrive, in any order. Each
+  objection is placed when it is read; one on an unknown identifier waits for
+  its registration, and is rejected only when that time is over.
 
-Both read their progress from a checkpoint folder and resume from it after a
+All read their progress from a checkpoint folder and resume from it after a
 stop. For a long-running stream, ``snapshot_latest_objections`` writes the
 current latest view as a new snapshot folder; readers given the snapshot folder
 then read that snapshot plus only the change folders written after it.
@@ -20,17 +25,17 @@ then read that snapshot plus only the change folders written after it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from patientweave.operators.identity import crosswalk_from_registry, registry_latest_row, remap_keys
 from patientweave.operators.rejects import UNKNOWN_IDENTIFIER_REASON
-from patientweave.operators.survivorship import first_per_group, objection_order_key
+from patientweave.operators.survivorship import first_per_group, latest_per_key, objection_order_key
 from patientweave.operators.typed import typed_objections
 from patientweave.session import path_kind
-from patientweave.sources.extracts import REQUIRED_COLUMNS, all_text_schema
+from patientweave.sources.extracts import REQUIRED_COLUMNS, TABLES, all_text_schema
 
-OBJECTION_SCHEMA = all_text_schema(REQUIRED_COLUMNS["opposition"])
 LATEST = "ipp string, opposition boolean, date_recueil date"
 
 
@@ -40,12 +45,13 @@ def objection_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
+    source: str = "opposition",
 ) -> DataFrame:
-    """Objection extract files of ``folder`` read as a stream, oldest file first.
+    """Extract files of ``folder`` read as a stream, oldest file first; objections by default.
 
     Files are Parquet or CSV with a header; every column is read as text.
     """
-    reader = spark.readStream.schema(OBJECTION_SCHEMA).option("latestFirst", False)
+    reader = spark.readStream.schema(all_text_schema(REQUIRED_COLUMNS[source])).option("latestFirst", False)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -62,13 +68,13 @@ def objection_stream(
     return reader.parquet(folder)
 
 
-def objection_table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, source: str) -> DataFrame:
     """An extract read as a stream, whether it is a folder of part files or one file."""
-    path = f"{folder}/{table}.parquet"
+    path = f"{folder}/{TABLES[source]}.parquet"
     if path_kind(spark, path) == "folder":
-        return objection_stream(spark, path)
+        return objection_stream(spark, path, source=source)
     # a stream needs a folder, so a single file is picked from the one around it
-    return objection_stream(spark, folder, file_glob=f"{table}.parquet")
+    return objection_stream(spark, folder, file_glob=f"{TABLES[source]}.parquet", source=source)
 
 
 def _with_trigger(writer, available_now: bool, every: str | None):
@@ -88,21 +94,17 @@ def _write_batch_changes(out_dir: str):
 
 def start_latest_objections(
     stream: DataFrame,
-    crosswalk: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start keeping each reference identifier's latest objection up to date.
-
-    ``crosswalk`` (ipp, ipp_ref) is the static one-hop mapping. With
+    """Start keeping the latest objection of each identifier, as filed, up to date. With
     ``available_now`` the files present are processed and the query stops;
     otherwise it keeps running, starting a micro-batch ``every`` interval
     (for example ``"1 minute"``) when given.
     """
-    mapped = typed_objections(stream).join(crosswalk.select("ipp", "ipp_ref"), "ipp", "inner")
-    rows = mapped.select(F.col("ipp_ref").alias("ipp"), "opposition", "date_recueil")
+    rows = typed_objections(stream).where(F.col("ipp").isNotNull())
     order = [o.alias(f"_k{i}") for i, o in enumerate(objection_order_key())]
     latest = rows.groupBy("ipp").agg(
         F.min(F.struct(*order, F.col("opposition"), F.col("date_recueil"))).alias("w")
@@ -124,9 +126,20 @@ def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_latest_objections(
+    spark: SparkSession, out_dir: str, crosswalk: DataFrame, snapshot_dir: str | None = None
+) -> DataFrame:
+    """Current latest objection of each patient, by its reference identifier.
+
+    ``crosswalk`` (ipp, ipp_ref) is the mapping of today's registry; answers on identifiers
+    outside it stay stored and appear once it has them.
+    """
+    return latest_per_key(remap_keys(latest_as_filed(spark, out_dir, snapshot_dir), crosswalk))
+
+
+def latest_as_filed(
     spark: SparkSession, out_dir: str, snapshot_dir: str | None = None, upto: int | None = None
 ) -> DataFrame:
-    """Current latest objection per identifier: its change from the highest batch.
+    """Latest objection per identifier it was filed under: its change from the highest batch.
 
     With ``snapshot_dir``, the newest snapshot stands for every batch it covers,
     and only change folders written after it are read (the batch number is the
@@ -158,7 +171,7 @@ def snapshot_latest_objections(spark: SparkSession, out_dir: str, snapshot_dir:
     if not newest:
         return None
     upto = newest - 1
-    current = read_latest_objections(spark, out_dir, snapshot_dir, upto)
+    current = latest_as_filed(spark, out_dir, snapshot_dir, upto)
     current.write.mode("overwrite").parquet(f"{snapshot_dir}/upto={upto}")
     return upto
 
@@ -193,3 +206,38 @@ def start_orphan_objections(
 def read_orphan_objections(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rejects written so far by the orphan-objection stream."""
     return _written(spark, out_dir, "ipp string, motif string")
+
+
+def start_arrivals(
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True, every: str | None = None
+) -> StreamingQuery:
+    """Start appending the rows of an extract to a table, as they are, with their time of arrival."""
+    rows = stream.withColumn("arrived", F.current_timestamp())
+    writer = rows.writeStream.outputMode("append").format("parquet").option("path", out_dir)
+    return _with_trigger(writer.option("checkpointLocation", checkpoint_dir), available_now, every).start()
+
+
+def read_arrivals(spark: SparkSession, out_dir: str, source: str) -> DataFrame:
+    """The rows of an extract that have arrived so far."""
+    columns = ", ".join(f"{c} string" for c in REQUIRED_COLUMNS[source])
+    return _written(spark, out_dir, f"{columns}, arrived timestamp")
+
+
+def placed_objections(objections: DataFrame, registry: DataFrame, wait: str, now: Column | None = None) -> DataFrame:
+    """What has become of every objection that arrived: ipp, ipp_ref, opposition, date_recueil and outcome.
+
+    Both tables are arrivals. An objection is placed on its patient if the registry leads from its
+    identifier to one, and unmapped if it knows the identifier only. On an unknown identifier it is
+    waiting for ``wait`` (such as ``"2 days"``) from its arrival, then rejected; without an
+    identifier it is rejected at once. Nothing depends on the order of arrival, and an
+    objection moves with a merge that comes after it.
+    """
+    latest = registry_latest_row(registry)
+    targets = crosswalk_from_registry(latest).select("ipp", "ipp_ref")
+    known = latest.select("ipp", F.lit(True).alias("known")).join(targets, "ipp", "left")
+    over = F.col("arrived") + F.expr(f"interval {wait}") <= (F.current_timestamp() if now is None else now)
+    outcome = (
+        F.when(F.col("ipp_ref").isNotNull(), "placed").when(F.col("known"), "unmapped").when(F.col("ipp").isNull() | over, "rejected").otherwise("waiting")
+    )
+    typed = typed_objections(objections, "arrived").join(known, "ipp", "left")
+    return typed.select("ipp", "ipp_ref", "opposition", "date_recueil", outcome.alias("outcome"))

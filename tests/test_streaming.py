@@ -9,10 +9,12 @@ import time
 
 import pyarrow.parquet as pq
 from compare import diff, spark_rows
+from pyspark.sql import functions as F
 
 from patientweave import jobs
 from patientweave.operators import identity as I
 from patientweave.operators import rejects as R
+from patientweave.operators.typed import typed_objections
 from patientweave.plans import consolidate as CO
 from patientweave.sources.extracts import TABLES, load_sources
 from patientweave.streaming import objections as ST
@@ -39,15 +41,15 @@ def test_latest_objection_stream_survives_stop_and_restart(spark, odd_dir):
 
     land_files(landing, table, 0, half, 3)
     stream = ST.objection_stream(spark, landing, max_files_per_trigger=1)
-    ST.start_latest_objections(stream, crosswalk, out, ckpt).awaitTermination()
+    ST.start_latest_objections(stream, out, ckpt).awaitTermination()
     first = spark.read.parquet(out).select("batch").distinct().count()
     assert first >= 3
 
     land_files(landing, table, half, table.num_rows, 4)
     stream = ST.objection_stream(spark, landing, max_files_per_trigger=2)
-    ST.start_latest_objections(stream, crosswalk, out, ckpt).awaitTermination()
+    ST.start_latest_objections(stream, out, ckpt).awaitTermination()
 
-    got = spark_rows(ST.read_latest_objections(spark, out))
+    got = spark_rows(ST.read_latest_objections(spark, out, crosswalk))
     assert not diff(got, expected), diff(got, expected)
 
 
@@ -89,8 +91,8 @@ def test_csv_landing_files_keep_the_newest_answer(spark):
             fh.write(text)
         time.sleep(0.01)
     stream = ST.objection_stream(spark, landing, max_files_per_trigger=1, fmt="csv")
-    ST.start_latest_objections(stream, crosswalk, os.path.join(work, "out"), os.path.join(work, "ckpt")).awaitTermination()
-    got = {r["ipp"]: (r["opposition"], str(r["date_recueil"])) for r in ST.read_latest_objections(spark, os.path.join(work, "out")).collect()}
+    ST.start_latest_objections(stream, os.path.join(work, "out"), os.path.join(work, "ckpt")).awaitTermination()
+    got = {r["ipp"]: (r["opposition"], str(r["date_recueil"])) for r in ST.read_latest_objections(spark, os.path.join(work, "out"), crosswalk).collect()}
     assert got == {"P1": (None, "2022-02-02"), "P2": (True, "2021-05-05")}
 
 
@@ -104,14 +106,14 @@ def test_snapshot_then_later_batches_give_the_batch_result(spark, odd_dir):
     os.makedirs(landing)
     half = table.num_rows // 2
     land_files(landing, table, 0, half, 2)
-    ST.start_latest_objections(ST.objection_stream(spark, landing, max_files_per_trigger=1), crosswalk, out, ckpt).awaitTermination()
+    ST.start_latest_objections(ST.objection_stream(spark, landing, max_files_per_trigger=1), out, ckpt).awaitTermination()
     upto = ST.snapshot_latest_objections(spark, out, snaps)
     assert upto >= 0
     land_files(landing, table, half, table.num_rows, 2)
-    ST.start_latest_objections(ST.objection_stream(spark, landing, max_files_per_trigger=1), crosswalk, out, ckpt).awaitTermination()
-    got = spark_rows(ST.read_latest_objections(spark, out, snaps))
+    ST.start_latest_objections(ST.objection_stream(spark, landing, max_files_per_trigger=1), out, ckpt).awaitTermination()
+    got = spark_rows(ST.read_latest_objections(spark, out, crosswalk, snaps))
     assert not diff(got, expected), diff(got, expected)
-    assert not diff(spark_rows(ST.read_latest_objections(spark, out)), expected)
+    assert not diff(spark_rows(ST.read_latest_objections(spark, out, crosswalk)), expected)
 
 
 def test_running_stream_picks_up_files_that_land_later(spark):
@@ -124,7 +126,7 @@ def test_running_stream_picks_up_files_that_land_later(spark):
         fh.write("ipp,opposition,date_recueil\nP1,oui,2020-01-01\n")
     stream = ST.objection_stream(spark, landing, fmt="csv")
     query = ST.start_latest_objections(
-        stream, crosswalk, os.path.join(work, "out"), os.path.join(work, "ckpt"), available_now=False, every="1 second"
+        stream, os.path.join(work, "out"), os.path.join(work, "ckpt"), available_now=False, every="1 second"
     )
     try:
         query.processAllAvailable()
@@ -133,7 +135,7 @@ def test_running_stream_picks_up_files_that_land_later(spark):
         query.processAllAvailable()
     finally:
         query.stop()
-    got = [tuple(r) for r in ST.read_latest_objections(spark, os.path.join(work, "out")).collect()]
+    got = [tuple(r) for r in ST.read_latest_objections(spark, os.path.join(work, "out"), crosswalk).collect()]
     assert [(ipp, answer, str(day)) for ipp, answer, day in got] == [("P1", False, "2023-03-03")]
 
 
@@ -149,11 +151,11 @@ def test_a_batch_that_lands_during_a_snapshot_is_not_lost(spark, monkeypatch):
     assert ST.snapshot_latest_objections(spark, out, snaps) is None
     land(0, "cast(null as boolean)")
     land(1, "false")
-    read = ST.read_latest_objections
-    monkeypatch.setattr(ST, "read_latest_objections", lambda *args: (land(2, "true"), read(*args))[1])
+    read = ST.latest_as_filed
+    monkeypatch.setattr(ST, "latest_as_filed", lambda *args: (land(2, "true"), read(*args))[1])
     ST.snapshot_latest_objections(spark, out, snaps)
     monkeypatch.undo()
-    assert [r.opposition for r in ST.read_latest_objections(spark, out, snaps).collect()] == [True]
+    assert [r.opposition for r in ST.latest_as_filed(spark, out, snaps).collect()] == [True]
 
 
 def test_stream_jobs_read_single_files_and_folders_and_resume(spark, odd_dir):
@@ -171,3 +173,52 @@ def test_stream_jobs_read_single_files_and_folders_and_resume(spark, odd_dir):
         for folder in (odd_dir, parts, parts):  # the last call goes on from the saved progress
             assert not diff(spark_rows(job(spark, folder)), rows)
         assert job(spark, empty).count() == 0
+
+
+def test_an_opt_out_moves_with_a_later_merge_or_registration(spark):
+    """The people and answers are made up: P1 objects, then is merged into P2; P3 objects before it is registered."""
+    work = tempfile.mkdtemp(prefix="pw-merge-")
+    landing, out, ckpt = (os.path.join(work, d) for d in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    registry = "ipp string, ipp_ref string"
+    before = spark.createDataFrame([("P1", "P1"), ("P2", "P2")], registry)
+    after = spark.createDataFrame([("P1", "P2"), ("P2", "P2"), ("P3", "P3")], registry)
+    seen = []
+    for n, (crosswalk, rows) in enumerate([(before, "P1,oui,2024-01-01\nP3,oui,2024-01-01\n"), (after, "P2,non,2023-01-01\n")]):
+        with open(os.path.join(landing, f"{n}.csv"), "w", encoding="utf-8") as file:
+            file.write("ipp,opposition,date_recueil\n" + rows)
+        ST.start_latest_objections(ST.objection_stream(spark, landing, fmt="csv"), out, ckpt).awaitTermination()
+        seen.append({r.ipp: r.opposition for r in ST.read_latest_objections(spark, out, crosswalk).collect()})
+    assert seen == [{"P1": True}, {"P2": True, "P3": True}]
+
+
+def test_objections_wait_for_their_identifier(spark, odd_dir):
+    """Both tables arrive in parts, the objections first, with stops in between."""
+    source = load_sources(spark, odd_dir)
+    registered = {r.ipp for r in R.registered_identifiers(source.identifiants).collect()}
+    to = {r.ipp: r.ipp_ref for r in I.identity_crosswalk(source.identifiants).collect()}
+    outcome = lambda ipp, late: "placed" if ipp in to else "unmapped" if ipp in registered else "rejected" if late or ipp is None else "waiting"
+    rows = [tuple(r) for r in typed_objections(source.opposition).collect()]
+    work = tempfile.mkdtemp(prefix="pw-wait-")
+    path = lambda *parts: os.path.join(work, *parts)
+    tables = {name: pq.read_table(os.path.join(odd_dir, f"{TABLES[name]}.parquet")) for name in ("opposition", "identifiants")}
+
+    def arrive(name, first, last):
+        os.makedirs(path("landing", name), exist_ok=True)
+        land_files(path("landing", name), tables[name], first, last, 2)
+        stream = ST.objection_stream(spark, path("landing", name), max_files_per_trigger=1, source=name)
+        ST.start_arrivals(stream, path(name), path("ckpt", name)).awaitTermination()
+
+    def placed(now=None):
+        arrived = [ST.read_arrivals(spark, path(name), name) for name in tables]
+        return spark_rows(ST.placed_objections(*arrived, "1 day", now))
+
+    n, m = tables["opposition"].num_rows, tables["identifiants"].num_rows
+    arrive("opposition", 0, n // 2)
+    assert {r[4] for r in placed()} == {"rejected", "waiting"} and len(placed()) == n // 2
+    arrive("identifiants", 0, m // 2)
+    arrive("opposition", n // 2, n)
+    arrive("identifiants", m // 2, m)
+    for late, now in ((False, None), (True, F.current_timestamp() + F.expr("interval 25 hours"))):
+        assert not diff(placed(now), sorted([(ipp, to.get(ipp), answer, day, outcome(ipp, late)) for ipp, answer, day in rows], key=repr))
+    assert not diff(spark_rows(jobs.objection_waiting_stream(spark, odd_dir)), placed(now))
