@@ -33,6 +33,7 @@ from patientweave.operators import typed as T
 from patientweave.plans import batch_job as B
 from patientweave.plans import consolidate as CO
 from patientweave.plans import publication as PB
+from patientweave.plans import versions as V
 from patientweave.session import fixed_dir
 from patientweave.sources import extracts as X
 from patientweave.sources import sinks
@@ -526,17 +527,27 @@ def chain_resolved_publication(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_publication(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the publication of what was known on ``REPORT_DATE`` up to date, and list the changes.
 
-    Each table is written to its own folder from tables already complete, so a run that
-    stops leaves nothing that the next one doesn't replace.
+    Only patients with a changed registration or answer are built again. The updated publication
+    is a new version, so readers have the earlier one until all of it is written.
     """
 
-    def publication(sources: X.Sources) -> DataFrame:
-        return FH.fhir_json(FH.fhir_patient(CO.consolidated(CO.prepare(sources, materialize=True)), REPORT_DATE))
+    def publication(p: CO.Prepared) -> DataFrame:
+        return FH.fhir_json(FH.fhir_patient(CO.consolidated(p), REPORT_DATE))
 
-    sources = _sources(spark, folder)
-    before = _written(spark, folder, "publication_before", publication(PB.known_by(sources, REPORT_DATE)))
-    changes = _written(spark, folder, "publication_changes", PB.publication_changes(before, publication(sources)))
-    _written(spark, folder, "publication", PB.apply_changes(before, changes))
+    root, sources = fixed_dir(spark, "publication_versions", folder), _sources(spark, folder)
+
+    def publish(table: DataFrame) -> DataFrame:
+        version = V.new_version(spark, root)
+        table.write.parquet(f"{version}/resources")
+        V.complete(spark, root, version)
+        return spark.read.schema(table.schema).parquet(f"{version}/resources")
+
+    old, new = (CO.prepare(s, materialize=True) for s in (PB.known_by(sources, REPORT_DATE), sources))
+    before = publish(publication(old))
+    touched = _written(spark, folder, "touched_patients", PB.touched_patients(sources, REPORT_DATE, old.crosswalk, new.crosswalk))
+    rebuilt = publication(PB.only_patients(new, touched))
+    changes = _written(spark, folder, "publication_changes", PB.publication_changes(before.join(touched, "ipp", "left_semi"), rebuilt))
+    publish(PB.apply_changes(before, changes))
     return changes
 
 

@@ -11,7 +11,8 @@ from patientweave import jobs
 from patientweave.operators import search_index as SI
 from patientweave.plans import consolidate as CO
 from patientweave.plans import publication as PB
-from patientweave.session import fixed_dir
+from patientweave.plans import versions as V
+from patientweave.session import fixed_dir, run_dir
 from patientweave.sources.extracts import Sources
 
 EMPTY = (None, "", [], {})
@@ -87,7 +88,7 @@ def test_chain_resolution_changes_only_patients_with_longer_chains(spark, folder
 
 def test_updated_publication_equals_a_full_run(spark, folder):
     changes = jobs.incremental_publication(spark, folder)
-    updated = spark.read.parquet(fixed_dir(spark, "publication", folder))
+    updated = spark.read.parquet(V.current(spark, fixed_dir(spark, "publication_versions", folder)) + "/resources")
     now = published(updated)
     assert now == published(jobs.fhir_json(spark, folder))
     assert published(PB.apply_changes(updated, changes)) == now
@@ -129,3 +130,16 @@ def test_lost_records_are_matched_only_when_unambiguous(spark):
     p = CO.prepare(sources, materialize=True)
     found = sorted(map(tuple, PB.lost_record_matches(p, jobs.M.merge_chain_resolution(p.registry)).collect()))
     assert found == [("7", "unregistered", 1, "1", True), ("8", "orphan", 2, None, None), ("9", "dangling", 0, None, None)]
+
+
+def test_readers_keep_the_last_complete_version(spark):
+    root = run_dir(spark, "versions-test")
+    assert V.current(spark, root) is None
+    first = V.new_version(spark, root)
+    assert V.current(spark, root) is None
+    V.complete(spark, root, first)
+    stopped = V.new_version(spark, root)
+    assert V.current(spark, root) == first != stopped
+    third = V.new_version(spark, root)
+    V.complete(spark, root, third)
+    assert V.current(spark, root) == third and len({first, stopped, third}) == 3
