@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +32,37 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_aside(df: DataFrame, **needed: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """The needed columns under the names given, with all others packed into one, so that no name can clash.
+
+    Also returns how to get the table back: ``restore(changed, *more)`` has the columns of ``df``, in their
+    order and with any changes to the needed ones, and then ``more``.
+    """
+    others = [c for c in df.columns if c not in needed.values()]
+    packed = F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)] or [F.lit(0).alias("nothing")])
+    known_as = {c: name for name, c in needed.items()}
+
+    def restore(changed: DataFrame, *more: Column | str) -> DataFrame:
+        back = [F.col(known_as[c] if c in known_as else f"others.c{others.index(c)}").alias(c) for c in df.columns]
+        return changed.select(*back, *more)
+
+    return df.select(*[F.col(f"`{c}`").alias(name) for name, c in needed.items()], packed.alias("others")), restore
+
+
+def prior_weight(n: str, hits: str, prior: Column) -> Column:
+    """How many members of a group a beta prior on their rate of hits is worth, as an aggregate over groups.
+
+    It follows from how far the groups' rates spread beyond what chance explains.
+    """
+    chance = prior * (1 - prior)
+    between = F.sum(F.pow(F.col(hits) - F.col(n) * prior, F.lit(2)) / F.col(n) - chance) / F.sum(n)
+    return F.when(between > 0, F.greatest(F.lit(1.0), F.avg(chance) / between - 1)).otherwise(F.sum(n))
+
+
 def shrunk_rate(groups: DataFrame, n: str, hits: str, prior: Column) -> Column:
     """Each group's rate of hits, drawn towards a prior rate by empirical Bayes.
 
-    The weight of the beta prior, in members of a group, follows from how far the groups'
-    rates spread beyond what chance explains. ``prior`` may differ from group to group.
+    ``prior`` may differ from group to group.
     """
-    chance = prior * (1 - prior)
-    spread = F.pow(F.col(hits) - F.col(n) * prior, F.lit(2)) / F.col(n)
-    between = F.sum(spread - chance) / F.sum(n)
-    weight = groups.agg(F.when(between > 0, F.greatest(F.lit(1.0), F.avg(chance) / between - 1)).otherwise(F.sum(n))).scalar()
+    weight = groups.agg(prior_weight(n, hits, prior)).scalar()
     return (F.col(hits) + weight * prior) / (F.col(n) + weight)

@@ -2,8 +2,8 @@
 
 Every document is measured by itself. The failures of each rule are then counted per
 host, and the host's rate is shrunk towards that of all hosts by a beta prior fitted to
-their rates, so that a few documents don't condemn a small host. On hosts that are
-found to fail often, documents are held to stricter limits.
+their rates, so that a few documents don't condemn a small host. The more often a host
+fails beyond the rate of all documents, the stricter are the limits for its documents.
 """
 
 from __future__ import annotations
@@ -11,17 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patientweave.llm.common import saved, shrunk_rate, words_of
+from patientweave.llm.common import prior_weight, saved, set_aside, words_of
 
 SYMBOLS = r"[#*$%&|<>]"
 FEWEST_WORDS = 50
-# Percent of a document's words or lines: the limit everywhere, and on hosts with a bad record.
+# Percent of a document's words or lines: the limit on ordinary hosts, and the strictest one.
 SOFT_RULES = {
     "symbols": ("100 * n_symbols", "n_words", 30, 10),
     "lines": ("100 * n_dup_lines", "n_lines", 60, 30),
     "repeats": ("100 * n_repeat_words", "n_words", 50, 25),
 }
-BAD_HOST_RATE = 0.5
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
 def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -29,12 +29,14 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     n_lines counts the lines with a word and n_dup_lines those of them that equal an
     earlier one. n_repeat_words counts the words in windows of three words found twice or
-    more in the text. A null text has no words.
+    more in the text. A null text has no words. Other columns are kept, whatever their names, but
+    for earlier measures.
     """
+    work, restore = set_aside(docs.drop(*MEASURES), text=text_col)
     # Windows are compared by 64-bit hashes. One sort of hashes with positions brings equal
     # windows side by side.
     steps = {
-        "_text": F.coalesce(F.col(text_col), F.lit("")),
+        "_text": F.coalesce("text", F.lit("")),
         "_words": words_of(F.col("_text")),
         "_lines": F.expr(r"filter(split(_text, '\n'), line -> line rlike '[^ \t-\r]')"),
         "_windows": F.expr(
@@ -54,39 +56,46 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
             "aggregate(transform(_starts, (start, i) -> least(3L, coalesce(get(_starts, i + 1) - start, 3L))), 0L, (a, b) -> a + b)"
         ),
     }
-    docs = docs.drop(*[name for name in steps if name != text_col])  # measures are replaced
     for name, value in steps.items():
-        docs = docs.withColumn(name, value)
-    return docs.drop(*[name for name in steps if name.startswith("_")])
+        work = work.withColumn(name, value)
+    return restore(work, *MEASURES)
 
 
-def host_rates(measured: DataFrame, host_col: str) -> DataFrame:
-    """Each host's share of failing documents per soft rule, shrunk to that of all documents."""
+def host_limits(measured: DataFrame) -> DataFrame:
+    """The limit of each soft rule on each host, from its shrunk share of failing documents.
+
+    A host that fails twice as often as all documents has half the limit, and so on down to the strictest.
+    """
     failed = {name: F.expr(f"{top} > {limit} * {by}").cast("double") for name, (top, by, limit, _) in SOFT_RULES.items()}
-    hosts = measured.groupBy(F.col(host_col).alias("_host")).agg(
+    hosts = measured.groupBy(F.col("host").alias("_host")).agg(
         F.count("*").cast("double").alias("_n"), *[F.sum(value).alias(name) for name, value in failed.items()]
     )
     hosts = saved(hosts, "host-failures")
-    overall = {name: hosts.agg(F.sum(name) / F.sum("_n")).scalar() for name in SOFT_RULES}
-    return hosts.select("_host", *[shrunk_rate(hosts, "_n", name, overall[name]).alias(f"{name}_rate") for name in SOFT_RULES])
+    overall = hosts.agg(*[F.coalesce(F.sum(name) / F.sum("_n"), F.lit(0.0)).alias(name) for name in SOFT_RULES]).first()
+    weights = hosts.agg(*[F.coalesce(prior_weight("_n", name, F.lit(overall[name])), F.lit(1.0)).alias(name) for name in SOFT_RULES]).first()
+    limits = []
+    for name, (_, _, limit, strictest) in SOFT_RULES.items():
+        rate = (F.col(name) + weights[name] * overall[name]) / (F.col("_n") + weights[name])
+        excess = F.greatest(rate / overall[name], F.lit(1.0)) if overall[name] else F.lit(1.0)
+        limits.append(F.greatest(limit / excess, F.lit(float(strictest))).alias(f"{name}_limit"))
+    return hosts.select("_host", *limits)
 
 
 def judge(measured: DataFrame, host_col: str = "source") -> DataFrame:
     """Add base_failed and kept to measured documents.
 
     A document fails at once with fewer than 50 words or with more than half of its words
-    in repeated windows. Otherwise it goes if it breaks a limit of ``SOFT_RULES``: the
-    first one, or the stricter second one where the host's shrunk failure rate for that
-    rule exceeds ``BAD_HOST_RATE``. Rows without a host form a host of their own.
+    in repeated windows. Otherwise it goes if it breaks a limit of ``SOFT_RULES``, which lies
+    between the first and the stricter second one by the host's record for that rule. Rows
+    without a host form a host of their own.
 
     ``measured`` is read twice, so pass a stored table. It may have any other columns.
     """
-    measured = measured.drop("base_failed", "kept")
-    rates = host_rates(measured, host_col)
+    work, restore = set_aside(measured.drop("base_failed", "kept"), host=host_col, **{c: c for c in MEASURES})
+    limits = host_limits(work)
     base = F.expr(f"n_words < {FEWEST_WORDS} or 100 * n_repeat_words > 50 * n_words")
     broken = F.lit(False)
-    for name, (top, by, limit, strict) in SOFT_RULES.items():
-        held = F.when(F.col(f"{name}_rate") > BAD_HOST_RATE, F.lit(strict)).otherwise(F.lit(limit))
-        broken = broken | (F.expr(top) > held * F.col(by))
-    judged = measured.join(rates, measured[host_col].eqNullSafe(rates["_host"]), "left")
-    return judged.withColumn("base_failed", base).withColumn("kept", ~base & ~broken).select(*measured.columns, "base_failed", "kept")
+    for name, (top, by, _, _) in SOFT_RULES.items():
+        broken = broken | (F.expr(top) > F.col(f"{name}_limit") * F.col(by))
+    judged = work.join(limits, work["host"].eqNullSafe(limits["_host"]), "left")
+    return restore(judged, base.alias("base_failed"), (~base & ~broken).alias("kept"))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from patientweave.llm.common import saved
+from patientweave.llm.common import saved, set_aside
 
 SEED_WORDS = 10
 # The sketch has a fixed size: beyond what it can tell apart, more windows are grouped and none is lost.
@@ -34,6 +34,8 @@ SKETCH_ROWS = 2
 SKETCH_BITS = 24
 SLICE = 1 << 16  # counters that are merged together
 TWO_FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd, to mix the bits of a hash
+FREQUENT = 10_000  # rows of one passage beyond which they aren't brought together in one task
+MOST_FREQUENT_KEYS = 100_000  # so many keys at most go to every task
 WORD = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
 
 
@@ -197,22 +199,36 @@ def single_windows(runs: DataFrame) -> DataFrame:
     return runs.mapInArrow(split, "doc_id long, text_key long, seed long, start long, hash long")
 
 
+def with_first(rows: DataFrame, firsts: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows with the first document of their keys, if that is an earlier one.
+
+    ``firsts`` has the keys, first and n, the number of rows. Very frequent keys are few, so they are
+    sent to all tasks, and their rows stay where they are.
+    """
+    total = firsts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    frequent = firsts.where(F.col("n") > max(FREQUENT, total // MOST_FREQUENT_KEYS)).select(*keys, F.col("first").alias("known"))
+    rows = rows.join(F.broadcast(frequent), keys, "left")
+    others = rows.where("known is null").drop("known").join(firsts.select(*keys, "first"), keys)
+    return rows.where("known is not null").withColumnRenamed("known", "first").unionByName(others).where("doc_id > first")
+
+
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """Spans of words (start, stop) covered by windows that also start in an earlier document.
 
     ``docs`` has the columns text, doc_id and text_key.
     """
+    kind = ["seed", "run", "windows"]
     runs = saved(candidate_runs(docs, window), "repeated-windows")
     # copies of a whole run go by its first document
-    firsts = saved(runs.groupBy("seed", "run", "windows").agg(F.min("doc_id").alias("first")), "first-runs")
-    whole = runs.drop("hashes").join(firsts, ["seed", "run", "windows"]).where("doc_id > first")
+    firsts = saved(runs.groupBy(*kind).agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "first-runs")
+    whole = with_first(runs.drop("hashes"), firsts, kind)
     whole = whole.select("doc_id", "text_key", "start", (F.col("start") + F.col("windows") + (window - 1)).alias("stop"))
     # runs that share a seed but differ may still share windows; one run of each kind is enough to tell
     mixed_seeds = firsts.groupBy("seed").agg(F.count("*").alias("kinds")).where("kinds > 1").select("seed")
-    leading = runs.join(firsts.join(mixed_seeds, "seed"), ["seed", "run", "windows"]).where("doc_id = first")
+    leading = runs.join(firsts.drop("n").join(mixed_seeds, "seed"), kind).where("doc_id = first")
     single = saved(single_windows(leading.select("doc_id", "text_key", "seed", "start", "windows", "hashes")), "compared-windows")
-    earliest = single.groupBy("seed", "hash").agg(F.min("doc_id").alias("first"))
-    parts = single.join(earliest, ["seed", "hash"]).where("doc_id > first")
+    earliest = saved(single.groupBy("seed", "hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"), "first-windows")
+    parts = with_first(single, earliest, ["seed", "hash"])
     return whole.union(parts.select("doc_id", "text_key", "start", (F.col("start") + window).alias("stop")))
 
 
@@ -236,19 +252,19 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc
     identifier neither lose words nor cost others any. Rows that share an identifier count
     as one document, each with its own text.
     """
-    docs = docs.drop("n_words", "n_removed")
-    key = F.xxhash64(F.col(text_col))
-    source = docs.select(F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("doc_id"), key.alias("text_key"))
+    work, restore = set_aside(docs.drop("n_words", "n_removed"), doc_id=id_col, text=text_col)
+    key = F.xxhash64("text")
+    source = work.select("text", F.col("doc_id").cast("long").alias("doc_id"), key.alias("text_key"))
     spans = repeated_spans(source.where("doc_id is not null and text is not null"), window)
     spans = spans.groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).agg(
         F.collect_list("start").alias("_starts"), F.collect_list("stop").alias("_stops")
     )
-    joined = docs.join(spans, (docs[id_col].cast("long") == spans["_doc"]) & (key == spans["_key"]), "left").drop("_doc", "_key")
+    joined = work.join(spans, (work["doc_id"].cast("long") == spans["_doc"]) & (key == spans["_key"]), "left").drop("_doc", "_key")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, n_words, n_removed = [], [], []
-            for text, starts, stops in zip(batch[text_col], batch["_starts"], batch["_stops"]):
+            for text, starts, stops in zip(batch["text"], batch["_starts"], batch["_stops"]):
                 text = text.as_py()
                 if starts.is_valid:
                     text, n, removed = cut_words(text, starts.as_py(), stops.as_py())
@@ -257,9 +273,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc
                 texts.append(text)
                 n_words.append(n)
                 n_removed.append(removed)
-            columns = [pa.array(texts, pa.string()) if name == text_col else batch[name] for name in names]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], [*names, "n_words", "n_removed"])
+            counts = [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string()), batch["others"], *counts], ["doc_id", "text", "others", "n_words", "n_removed"])
 
-    names = docs.columns
-    schema = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    return joined.mapInArrow(cut, schema)
+    schema = StructType([*work.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType())])
+    return restore(joined.mapInArrow(cut, schema), "n_words", "n_removed")

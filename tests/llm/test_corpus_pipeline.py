@@ -43,3 +43,22 @@ def test_an_empty_table_passes_all_stages(spark, docs):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
     assert docs.count() == 0
+
+
+def test_extra_columns_and_repeated_identifiers_pass_unchanged(spark):
+    """Texts are invented; the extra columns have the names that the stages use themselves."""
+    rng = random.Random(3)
+    prose = lambda: " ".join("".join(rng.choices("abdeilnorst", k=6)) for _ in range(120))
+    names = "n_words kept n_removed n_dropped base_failed others key host count _text _host _own _common _doc _starts _key known first text_key c0".split()
+    first, again = prose(), prose()
+    rows = [(1, first), (1, again), (1, first), (2, prose()), (3, prose()), (4, first)]
+    df = spark.createDataFrame([(*row, "a", *[f"{name} {row[0]}" for name in names]) for row in rows], ", ".join(f"{c} string" for c in ["doc_id", "text", "source", *names]).replace("doc_id string", "doc_id long"))
+    docs = df
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        assert docs.dtypes == df.dtypes
+        docs = docs.cache()
+    found = docs.collect()
+    assert all([r[name] for name in names] == [f"{name} {r.doc_id}" for name in names] for r in found)
+    assert sorted((r.doc_id, r.text) for r in found) == sorted({rows[0], rows[1], rows[3], rows[4]})
+    assert {r.doc_id for r in corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()} == {1, 2, 3}
