@@ -67,9 +67,9 @@ def parse_date(c: Column | str, formats: tuple[str, ...] = DATE_FORMATS) -> Colu
 
 def date_spelling(c: Column | str, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
     """Name the first accepted spelling that reads the value, else 'unreadable'
-    for a present value, else 'missing'."""
-    text = clean_text(c)
-    expr = F.when(text.isNull(), F.lit("missing"))
+    for a present value (spaces alone are one), else 'missing'."""
+    text = trim_spaces(c)
+    expr = F.when(F.nullif(_col(c), F.lit("")).isNull(), F.lit("missing"))
     for fmt in formats:
         expr = expr.when(
             text.rlike(DATE_SHAPES[fmt]) & F.try_to_date(text, fmt).isNotNull(), F.lit(fmt)

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patientweave.operators import anonymity as AN
 from patientweave.operators import close_names as CL
 from patientweave.operators import consent as CN
 from patientweave.operators import fhir as FH
@@ -43,6 +44,8 @@ from patientweave.streaming import objections as ST
 REPORT_DATE = dt.date(2025, 1, 1)
 # How long an objection waits for the registration of its identifier.
 REGISTRATION_WAIT = "7 days"
+# The fewest patients that a published group may have.
+SMALLEST_GROUP = 10
 
 
 def _sources(spark: SparkSession, folder: str) -> X.Sources:
@@ -515,6 +518,15 @@ def patient_search_index(spark: SparkSession, folder: str) -> DataFrame:
     return _written(spark, folder, "patient_search_index", SI.patient_search_index(CO.active_persons(p), addresses))
 
 
+def anonymous_research_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Write who may be studied as groups by birth date, sex and postcode, of ten patients at least, and return them."""
+    p = _prepared(spark, folder, shared=True)
+    patients = CO.consolidate_patients(p, with_old=False).where(~F.col("opposition"))
+    postcode = F.get("adresses", F.size("adresses") - 1)["code_postal"].alias("code_postal")
+    groups = AN.anonymous_groups(patients.select("date_naissance", "sexe", postcode), ("date_naissance", "sexe", "code_postal"), SMALLEST_GROUP)
+    return _written(spark, folder, "anonymous_research_extract", groups)
+
+
 def chain_resolved_publication(spark: SparkSession, folder: str) -> DataFrame:
     """Write resources gathered through whole merge chains, and a report of the chains that lead nowhere."""
     p = _prepared(spark, folder, shared=True)

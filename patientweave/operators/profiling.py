@@ -97,7 +97,7 @@ def date_format_profile(sources: Sources) -> DataFrame:
 
 
 def value_quarantine(sources: Sources) -> DataFrame:
-    """Raw values that are present but unreadable, counted per source and column."""
+    """Raw values that are present but unreadable, counted per source and column; spaces alone are present."""
     checks = [(table, attr, col, C.parse_date(col).isNull()) for table, attr, col in DATE_COLUMNS]
     checks += [
         ("patients", "patients", "prenoms", C.clean_given_names("prenoms").isNull()),
@@ -118,7 +118,7 @@ def value_quarantine(sources: Sources) -> DataFrame:
         df = getattr(sources, attr)
         flagged = F.array(
             *[
-                F.when(C.clean_text(col).isNotNull() & bad, F.struct(F.lit(col).alias("col"), F.col(col).alias("raw")))
+                F.when((F.col(col) != "") & bad, F.struct(F.lit(col).alias("col"), F.col(col).alias("raw")))
                 for col, bad in cols
             ]
         )

@@ -46,7 +46,7 @@ def _date_format(x: str) -> str:
         f"WHEN regexp_full_match({t}, '{rx}') AND try_strptime({t}, '{fmt}') IS NOT NULL THEN '{name}'"
         for rx, fmt, name in arms
     )
-    return f"(CASE WHEN {t} IS NULL THEN 'missing' {cases} ELSE 'unreadable' END)"
+    return f"(CASE WHEN coalesce({x}, '') = '' THEN 'missing' {cases} ELSE 'unreadable' END)"
 
 
 def _gender(x: str) -> str:
@@ -500,7 +500,7 @@ _QUARANTINE = [(t, c, f"{_date(c)} IS NULL") for t, c in _DATE_COLUMNS] + [
 VALUE_QUARANTINE_SQL = (
     "SELECT source, col, raw_value, count(*) AS rows FROM ("
     + " UNION ALL ".join(
-        f"SELECT '{t}' AS source, '{c}' AS col, {c} AS raw_value FROM {t} WHERE {_text(c)} IS NOT NULL AND {bad}"
+        f"SELECT '{t}' AS source, '{c}' AS col, {c} AS raw_value FROM {t} WHERE {c} <> '' AND {bad}"
         for t, c, bad in _QUARANTINE
     )
     + ") GROUP BY source, col, raw_value"

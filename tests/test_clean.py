@@ -50,7 +50,7 @@ def test_date_spelling_names_the_format(spark):
         "06-05-2001": "dd-MM-yyyy",
         "2001/05/06": "yyyy/MM/dd",
         "x": "unreadable",
-        "  ": "missing",
+        "  ": "unreadable",
         None: "missing",
     }
 
