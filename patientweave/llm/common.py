@@ -57,12 +57,3 @@ def prior_weight(n: str, hits: str, prior: Column) -> Column:
     chance = prior * (1 - prior)
     between = F.sum(F.pow(F.col(hits) - F.col(n) * prior, F.lit(2)) / F.col(n) - chance) / F.sum(n)
     return F.when(between > 0, F.greatest(F.lit(1.0), F.avg(chance) / between - 1)).otherwise(F.sum(n))
-
-
-def shrunk_rate(groups: DataFrame, n: str, hits: str, prior: Column) -> Column:
-    """Each group's rate of hits, drawn towards a prior rate by empirical Bayes.
-
-    ``prior`` may differ from group to group.
-    """
-    weight = groups.agg(prior_weight(n, hits, prior)).scalar()
-    return (F.col(hits) + weight * prior) / (F.col(n) + weight)

@@ -4,28 +4,27 @@ A logistic regression on words and simple counts gives the evidence of the docum
 text. The mean quality of each host, and of each section within it, is estimated from the
 same scores: a section is drawn towards its host and a host towards all documents, the more
 the fewer documents it has. The document's log odds are then shifted by those of its
-section.
+section, which are estimated without the document itself, so that its own text counts once.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patientweave.llm.common import saved, shrunk_rate, words_of
+from patientweave.llm.common import prior_weight, saved, words_of
 
 TRAINING_ROWS = 20_000  # labelled documents to train on, at most
-WORD_FEATURES = 1 << 12  # every training step handles one weight per feature, whatever the number of documents
+WORD_FEATURES = 1 << 15
 COUNTS = ["log_words", "word_length", "distinct_share", "symbol_share", "mark_share"]
 CERTAIN = 12.0  # log odds beyond which evidence isn't counted
 
 
 def features(docs: DataFrame, text_col: str) -> DataFrame:
-    """Add the words of a text and counts that describe its shape."""
+    """Add the vector of a text's words and of counts that describe its shape."""
     docs = docs.withColumn("_text", F.coalesce(F.col(text_col), F.lit(""))).withColumn("words", words_of(F.col("_text")))
     n = F.greatest(F.size("words"), F.lit(1))
     shape = {
@@ -35,21 +34,22 @@ def features(docs: DataFrame, text_col: str) -> DataFrame:
         "symbol_share": F.regexp_count("_text", F.lit(r"[#*$%&|<>]")) / n,
         "mark_share": F.regexp_count("_text", F.lit(r"[.,;:!?]")) / n,
     }
-    return docs.withColumns(shape).drop("_text")
+    hashed = HashingTF(numFeatures=WORD_FEATURES, binary=True, inputCol="words", outputCol="word_features")
+    assembled = VectorAssembler(inputCols=[*COUNTS, "word_features"], outputCol="all_features")
+    docs = assembled.transform(hashed.transform(docs.withColumns(shape)))
+    # the assembler describes every single feature in the schema, which then slows down each job
+    docs = docs.withColumn("features", F.col("all_features").alias("features", metadata={}))
+    return docs.drop("_text", "words", "word_features", "all_features", *COUNTS)
 
 
-def train(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str = "text", rows: int = TRAINING_ROWS) -> PipelineModel:
+def train(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str = "text", rows: int = TRAINING_ROWS) -> LogisticRegressionModel:
     """Fit the classifier on at most ``rows`` labelled documents, chosen by a hash of their identifier."""
     chosen = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
     chosen = chosen.groupBy(id_col).agg(F.max(F.col(label_col)).cast("double").alias("label")).orderBy(F.xxhash64(id_col), id_col).limit(rows)
     # the sample is bounded, so it may be sent to every task
     sample = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
-    stages = [
-        HashingTF(numFeatures=WORD_FEATURES, binary=True, inputCol="words", outputCol="word_features"),
-        VectorAssembler(inputCols=[*COUNTS, "word_features"], outputCol="features"),
-        LogisticRegression(regParam=0.01, maxIter=30),
-    ]
-    return Pipeline(stages=stages).fit(saved(features(sample, text_col).select("label", "words", *COUNTS), "training-documents"))
+    sample = saved(features(sample, text_col).select("label", "features"), "training-documents")
+    return LogisticRegression(regParam=0.01, maxIter=30).fit(sample)
 
 
 def log_odds(p: Column) -> Column:
@@ -58,13 +58,13 @@ def log_odds(p: Column) -> Column:
 
 
 def classify(
-    docs: DataFrame, model: PipelineModel, levels: tuple[str, ...] = ("source", "lang"), id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: LogisticRegressionModel, levels: tuple[str, ...] = ("source", "lang"), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The quality of every document: doc_id, evidence, site_rate, quality and kept.
 
     ``levels`` names the columns of the site's hierarchy, host first. evidence is the
-    probability from the text alone, site_rate the mean quality of the document's section,
-    and quality combines both; kept is true from one half. Null texts count as empty, null
+    probability from the text alone, site_rate the mean quality of the other documents in its
+    section, and quality combines both; kept is true from one half. Null texts count as empty, null
     hosts or sections as groups of their own, and repeated rows are judged as often as
     given. Other columns are ignored.
     """
@@ -74,26 +74,32 @@ def classify(
     margin = F.greatest(F.least(F.element_at(vector_to_array("rawPrediction"), 2), F.lit(CERTAIN)), F.lit(-CERTAIN))
     scored = saved(scored.select("doc_id", *names, (1 / (1 + F.exp(-margin))).alias("evidence")), "quality-evidence")
 
-    overall = scored.agg(F.avg("evidence")).scalar()
-    rates = None
+    overall = F.lit(scored.agg(F.avg("evidence")).first()[0]).cast("double")
+    sections, weights = None, []
     for depth in range(1, len(names) + 1):
         keys = names[:depth]
-        groups = scored.groupBy(*keys).agg(F.count("*").cast("double").alias("n"), F.sum("evidence").alias("good"))
-        if rates is None:
-            groups = groups.withColumn("prior", overall)
-        else:
-            above = rates.select(*[F.col(k).alias(f"above_{k}") for k in keys[:-1]], F.col("site_rate").alias("prior"))
-            same = F.lit(True)
-            for k in keys[:-1]:
-                same = same & F.col(k).eqNullSafe(F.col(f"above_{k}"))
-            groups = groups.join(above, same).select(*keys, "n", "good", "prior")
+        n, good = f"n_{depth}", f"good_{depth}"
+        groups = scored.groupBy(*keys).agg(F.count("*").cast("double").alias(n), F.sum("evidence").alias(good))
+        groups = groups.withColumn("prior", overall) if sections is None else with_groups(groups, sections.withColumnRenamed("rate", "prior"), keys[:-1])
         groups = saved(groups, "site-quality")
-        rates = groups.select(*keys, shrunk_rate(groups, "n", "good", F.col("prior")).alias("site_rate"))
-
-    sections = rates.select(*[F.col(n).alias(f"of_{n}") for n in names], "site_rate")
-    same = F.lit(True)
-    for n in names:
-        same = same & F.col(n).eqNullSafe(F.col(f"of_{n}"))
+        weights.append(F.lit(groups.agg(prior_weight(n, good, F.col("prior"))).first()[0]).cast("double"))
+        rate = (F.col(good) + weights[-1] * F.col("prior")) / (F.col(n) + weights[-1])
+        sections = groups.withColumn("rate", rate).drop("prior")
+
+    judged = with_groups(scored, sections.drop("rate"), names)
+    site_rate = overall
+    for depth, weight in enumerate(weights, 1):
+        site_rate = (F.col(f"good_{depth}") - F.col("evidence") + weight * site_rate) / (F.col(f"n_{depth}") - 1 + weight)
+    judged = judged.withColumn("site_rate", site_rate)
     shifted = log_odds(F.col("evidence")) + log_odds(F.col("site_rate")) - log_odds(overall)
-    judged = scored.join(sections, same).withColumn("quality", 1 / (1 + F.exp(-shifted)))
+    judged = judged.withColumn("quality", 1 / (1 + F.exp(-shifted)))
     return judged.select("doc_id", "evidence", "site_rate", "quality", (F.col("quality") >= 0.5).alias("kept"))
+
+
+def with_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Add to every row the columns of its group, null keys being equal."""
+    named = groups.select(*[F.col(k).alias(f"of_{k}") if k in keys else F.col(k) for k in groups.columns])
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"of_{k}"))
+    return rows.join(named, same).drop(*[f"of_{k}" for k in keys])

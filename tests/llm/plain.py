@@ -46,6 +46,29 @@ def token_digests(path, rows, end_id):
     return out
 
 
+def site_rates(rows):
+    """rows: (doc_id, host, section, evidence). The rate of each document's section without the document."""
+    overall = sum(e for *_, e in rows) / len(rows)
+    inclusive, without = {(): overall}, {i: overall for i, *_ in rows}
+    for depth in (1, 2):
+        groups = defaultdict(list)
+        for row in rows:
+            groups[row[1 : 1 + depth]].append(row)
+        between = chances = 0.0
+        for key, members in groups.items():
+            n, prior = len(members), inclusive[key[:-1]]
+            good = sum(e for *_, e in members)
+            between += ((good - n * prior) ** 2 / n - prior * (1 - prior)) / len(rows)
+            chances += prior * (1 - prior) / len(groups)
+        weight = max(1.0, chances / between - 1) if between > 0 else len(rows)
+        for key, members in groups.items():
+            good = sum(e for *_, e in members)
+            inclusive[key] = (good + weight * inclusive[key[:-1]]) / (len(members) + weight)
+            for i, *_, e in members:
+                without[i] = (good - e + weight * without[i]) / (len(members) - 1 + weight)
+    return without
+
+
 def notices(rows):
     phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
     out = []
