@@ -16,7 +16,6 @@ windows always do. A run of windows with one seed is one row, and counts once.
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,10 +28,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 from patientweave.llm.common import saved, set_aside
 
 SEED_WORDS = 10
-# The sketch has a fixed size: beyond what it can tell apart, more windows are grouped and none is lost.
+# The sketch grows with the texts, up to 2^28 counters a row: 64 MB as bits, which every task can hold. Texts of
+# more than 9 GB fill it further, so that more windows are grouped; none is lost.
 SKETCH_ROWS = 2
-SKETCH_BITS = 24
+SKETCH_BITS = (16, 28)
+BYTES_PER_COUNTER = 32  # a run of windows with one seed comes with every 130 bytes or so
 SLICE = 1 << 16  # counters that are merged together
+PENDING = 1 << 21  # seeds that are counted together
 TWO_FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # odd, to mix the bits of a hash
 FREQUENT = 10_000  # rows of one passage beyond which they aren't brought together in one task
 MOST_FREQUENT_KEYS = 100_000  # so many keys at most go to every task
@@ -111,48 +113,74 @@ class Windows:
             yield seed, run, start, n, single[8 * start : 8 * (start + n)]
 
 
-def sketch_places(seeds: np.ndarray) -> list[np.ndarray]:
+def sketch_bits(docs: DataFrame) -> int:
+    """The binary logarithm of the counters in each row of the sketch."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(max((size // BYTES_PER_COUNTER).bit_length(), SKETCH_BITS[0]), SKETCH_BITS[1])
+
+
+def sketch_places(seeds: np.ndarray, bits: int) -> list[np.ndarray]:
     """The counter of each seed in each row of the sketch."""
-    return [(seeds * np.uint64(f) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64) for f in TWO_FACTORS[:SKETCH_ROWS]]
+    return [(seeds * np.uint64(f) >> np.uint64(64 - bits)).astype(np.int64) for f in TWO_FACTORS[:SKETCH_ROWS]]
 
 
-def repeated_seeds(docs: DataFrame, window: int) -> list[np.ndarray]:
-    """The merged sketch, as one bit per counter: whether it counted two or more.
+def repeated_seeds(docs: DataFrame, window: int, bits: int) -> list[np.ndarray]:
+    """The merged sketch, as one bit per counter: whether it counted two or more."""
 
-    Its size is fixed (``SKETCH_ROWS`` times 2 MB), so it can be held by the driver and by
-    every task.
-    """
+    def counted(seeds: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Per slice, the counters that saw one seed and those that saw more."""
+        rows = sketch_places(np.concatenate(seeds), bits)
+        places, times = np.unique(np.concatenate([row + (i << bits) for i, row in enumerate(rows)]), return_counts=True)
+        edges = np.concatenate([[0], np.flatnonzero(np.diff(places // SLICE)) + 1, [len(places)]])
+        within = (places % SLICE).astype("<u2")
+        parts = [
+            (int(places[a]) // SLICE, within[a:b][times[a:b] == 1].tobytes(), within[a:b][times[a:b] > 1].tobytes()) for a, b in zip(edges, edges[1:])
+        ]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts), (pa.int64(), pa.binary(), pa.binary()))], ["slice", "once", "more"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketch = np.zeros((SKETCH_ROWS, 1 << SKETCH_BITS), dtype=np.uint8)
+        seeds, n = [], 0
         for batch in batches:
             for text in batch.column(0):
-                for row, places in zip(sketch, sketch_places(Windows(text.as_py(), window).seeds)):
-                    places, times = np.unique(places, return_counts=True)
-                    row[places] = np.minimum(row[places] + times, 2)
-        slices = sketch.reshape(-1, SLICE)
-        for i in np.flatnonzero(slices.any(axis=1)).tolist():
-            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([zlib.compress(slices[i], 1)], pa.binary())], ["slice", "counts"])
+                seeds.append(Windows(text.as_py(), window).seeds)
+                n += len(seeds[-1])
+                if n > PENDING:
+                    yield from counted(seeds)
+                    seeds, n = [], 0
+        if n:
+            yield from counted(seeds)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for i, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                counts = np.frombuffer(zlib.decompress(counts), dtype=np.uint8)
-                sums[i] = np.minimum(sums[i] + counts, 2) if i in sums else counts
-        for i, counts in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([np.packbits(counts > 1).tobytes()], pa.binary())], ["slice", "bits"])
+        """Adds up one slice after another."""
+
+        def merged() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([at]), pa.array([np.packbits(counts > 1).tobytes()], pa.binary())], ["slice", "bits"])
 
-    merged = docs.select("text").mapInArrow(count, "slice long, counts binary").repartition("slice").mapInArrow(add, "slice long, bits binary")
-    bits = np.zeros((SKETCH_ROWS << SKETCH_BITS) // 8, dtype=np.uint8).reshape(-1, SLICE // 8)
-    for row in merged.collect():
-        bits[row["slice"]] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return list(bits.reshape(SKETCH_ROWS, -1))
+        at, counts = None, np.zeros(SLICE, dtype=np.uint8)
+        for batch in batches:
+            for i, once, more in zip(*(column.to_pylist() for column in batch.columns)):
+                if i != at:
+                    if at is not None:
+                        yield merged()
+                    at, counts = i, np.zeros(SLICE, dtype=np.uint8)
+                once = np.frombuffer(once, dtype="<u2")
+                counts[once] = np.minimum(counts[once] + 1, 2)
+                counts[np.frombuffer(more, dtype="<u2")] = 2
+        if at is not None:
+            yield merged()
+
+    partial = docs.select("text").mapInArrow(count, "slice long, once binary, more binary")
+    slices = partial.repartition("slice").sortWithinPartitions("slice").mapInArrow(add, "slice long, bits binary")
+    merged = np.zeros((SKETCH_ROWS << bits) // 8, dtype=np.uint8).reshape(-1, SLICE // 8)
+    for row in slices.collect():
+        merged[row["slice"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return list(merged.reshape(SKETCH_ROWS, -1))
 
 
 def candidate_runs(docs: DataFrame, window: int) -> DataFrame:
     """The runs of windows estimated to repeat."""
-    sketch = docs.sparkSession.sparkContext.broadcast(repeated_seeds(docs, window))
+    size = sketch_bits(docs)
+    sketch = docs.sparkSession.sparkContext.broadcast(repeated_seeds(docs, window, size))
     schema = pa.schema(
         [("doc_id", pa.int64()), ("text_key", pa.int64()), ("seed", pa.int64()), ("run", pa.int64()), ("start", pa.int64()), ("windows", pa.int64()), ("hashes", pa.binary())]
     )
@@ -165,7 +193,7 @@ def candidate_runs(docs: DataFrame, window: int) -> DataFrame:
                 if not len(found.seeds):
                     continue
                 kept = np.ones(len(found.seeds), dtype=bool)
-                for bits, places in zip(sketch.value, sketch_places(found.seeds)):
+                for bits, places in zip(sketch.value, sketch_places(found.seeds, size)):
                     kept &= (bits[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1).astype(bool)
                 rows.extend((doc_id, key, *row) for row in found.rows(np.flatnonzero(kept)))
                 if len(rows) > 10_000:
