@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patientweave.operators import anonymity as AN
+from patientweave.operators import best_values as BV
 from patientweave.operators import close_names as CL
 from patientweave.operators import consent as CN
 from patientweave.operators import fhir as FH
@@ -409,6 +410,12 @@ def patient_row_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return PR.patient_row_conflicts(_prepared(spark, folder).patients)
 
 
+def best_patient_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The most credible value of every field of a patient, over the rows of all its identifiers."""
+    claims = BV.patient_claims(_sources(spark, folder).patients)
+    return BV.best_values(I.remap_keys(claims, _prepared(spark, folder).crosswalk))
+
+
 def postcode_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Domestic addresses with a missing or malformed postcode."""
     return PR.postcode_anomalies(_prepared(spark, folder).addresses)
