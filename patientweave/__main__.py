@@ -23,6 +23,7 @@ from patientweave.operators.rejects import registered_identifiers
 from patientweave.plans.batch_job import patient_index_build
 from patientweave.session import apply_cluster_settings
 from patientweave.sources.extracts import TABLES, load_sources, read_table
+from patientweave.sources.sinks import write_bucketed
 from patientweave.streaming import objections as ST
 
 
@@ -39,10 +40,10 @@ def build(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     out = args.output.rstrip("/")
     registry = read_table(spark, args.registry, TABLES["identifiants"], args.registry_format)
-    # written once, so micro-batches scan a small table; readers of the answers need the crosswalk
+    # readers of the answers need the crosswalk
     identity_crosswalk(registry).write.mode("overwrite").parquet(f"{out}/static/crosswalk")
-    registered_identifiers(registry).write.mode("overwrite").parquet(f"{out}/static/registered")
-    registered = spark.read.parquet(f"{out}/static/registered")
+    # in buckets, so that no micro-batch moves the registry
+    registered = write_bucketed(registered_identifiers(registry), f"{out}/static/registered-by-identifier", "ipp")
 
     def files():
         return ST.objection_stream(spark, args.landing, max_files_per_trigger=args.max_files, fmt=args.format)

@@ -611,7 +611,8 @@ def orphan_objection_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     A later call goes on from the saved progress."""
     out = fixed_dir(spark, "orphan_objection_stream", folder)
-    registered = _written(spark, folder, "registered_identifiers", R.registered_identifiers(_sources(spark, folder).identifiants))
+    identifiers = R.registered_identifiers(_sources(spark, folder).identifiants)
+    registered = sinks.write_bucketed(identifiers, fixed_dir(spark, "registered_by_identifier", folder), "ipp")
     stream = ST.table_stream(spark, folder, "opposition")
     ST.start_orphan_objections(stream, registered, f"{out}/rejects", f"{out}/checkpoint").awaitTermination()
     return ST.read_orphan_objections(spark, f"{out}/rejects")

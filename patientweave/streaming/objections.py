@@ -11,8 +11,8 @@ Three Structured Streaming jobs:
   and move it to the patient with the registry of that day, so a later merge or
   registration moves the answers that came before it as well.
 * rejects of objection rows on identifiers unknown to the registry, appended
-  by the exactly-once file sink. The registry is written once to a table, so
-  micro-batches scan it instead of recomputing it.
+  by the exactly-once file sink. With the registry in buckets of the identifier
+  (``write_bucketed``), a micro-batch moves only its own rows to join it.
 * objections and registry rows appended as they arrive, in any order. Each
   objection is placed when it is read; one on an unknown identifier waits for
   its registration, and is rejected only when that time is over.
