@@ -185,3 +185,15 @@ def test_records_with_an_error_find_their_patient(spark):
     assert sum(found[i].match == i for i in kept if i[0] == "0") >= 0.95 * 1200
     assert all(0.5 < r.probability <= 1 if r.match else r.probability is None for r in found.values())
     assert RL.find_patients(records, records.withColumnRenamed("ext_id", "ipp").where("false")).where("match is not null").count() == 0
+
+
+def test_linkage_sends_no_table_whole_to_every_task(spark, tmp_path):
+    # made-up persons, written so that Spark knows how small their files are
+    schema = "id string, nom_naissance string, nom_usuel string, prenoms array<string>, date_naissance date, sexe string"
+    spark.createDataFrame([("1", "MARTIN", None, ["Anne"], dt.date(1980, 5, 17), "female")], schema).write.parquet(f"{tmp_path}/persons")
+    person = F.struct(*RL.FIELDS)
+    rows = RL.identity(spark.read.parquet(f"{tmp_path}/persons"))
+    people = rows.select(person.alias("person"), F.lit(1).alias("n"), F.col("id").alias("ipp"))
+    pairs = RL.candidates(rows.select(person.alias("asked")), people, 1)
+    assert pairs.count() == 1
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
