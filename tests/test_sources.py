@@ -103,3 +103,10 @@ def test_csv_and_parquet_extracts_load_the_same_rows(spark, small_dir):
 
     for a, b in zip(from_csv, from_parquet):
         assert not diff(spark_rows(a), spark_rows(blank_to_null(b)))
+
+
+def test_line_breaks_in_values_are_noticed(spark, tmp_path):
+    # made-up extracts
+    for name, value, spans in (("plain", 'a ""b"", c', False), ("broken", "a\nb", True), ("returned", "a\rb", True)):
+        (tmp_path / name).write_bytes(f'"x","y"\n"1","{value}"\n'.encode())
+        assert X.values_span_lines(spark, str(tmp_path / name)) is spans
