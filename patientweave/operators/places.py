@@ -32,10 +32,16 @@ def address_directory(addresses: DataFrame, words: dict[str, str] = STREET_WORDS
     street line are left out.
     """
     rows = addresses.select("ipp", "ligne_adresse", "code_postal", plain_words(F.col("ville")).alias("commune"), write_out(plain_words(F.col("ligne_adresse")), words).alias("lieu"))
-    return rows.where("lieu <> ''").groupBy("lieu", "commune", "code_postal").agg(
-        F.mode("ligne_adresse", deterministic=True).alias("ligne_adresse"),
-        F.count_distinct("ligne_adresse").alias("spellings"),
-        F.count_distinct("ipp").alias("patients"),
+    place = ["lieu", "commune", "code_postal"]
+    # each address moves to its place once; all that follows is counted there
+    seen = rows.where("lieu <> ''").repartition(*place).groupBy(*place, "ipp", "ligne_adresse").agg(F.count("*").alias("n"))
+    first = F.row_number().over(Window.partitionBy(*place, "ipp").orderBy("ligne_adresse")) == 1
+    seen = seen.withColumn("new", (first & F.col("ipp").isNotNull()).cast("int"))
+    spelt = seen.groupBy(*place, "ligne_adresse").agg(F.sum("n").alias("n"), F.sum("new").alias("new"))
+    return spelt.groupBy(*place).agg(
+        F.min(F.struct(-F.col("n"), F.col("ligne_adresse")))["ligne_adresse"].alias("ligne_adresse"),
+        F.count("*").alias("spellings"),
+        F.sum("new").alias("patients"),
     )
 
 

@@ -197,3 +197,12 @@ def test_linkage_sends_no_table_whole_to_every_task(spark, tmp_path):
     pairs = RL.candidates(rows.select(person.alias("asked")), people, 1)
     assert pairs.count() == 1
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_an_address_moves_to_its_place_once(spark):
+    # made-up addresses
+    rows = [("1", "1 r. A", "75001", "Lyon"), ("1", "1 rue A", "75001", "lyon"), ("2", "1 rue A", "75001", "Lyon"), (None, "1 RUE A", "75001", "Lyon")]
+    found = PL.address_directory(spark.createDataFrame(rows, "ipp string, ligne_adresse string, code_postal string, ville string"))
+    assert [tuple(r) for r in found.collect()] == [("1 rue a", "lyon", "75001", "1 rue A", 3, 2)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and plan.count("Exchange") == 1
