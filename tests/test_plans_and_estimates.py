@@ -99,3 +99,18 @@ def test_hot_identifier_keeps_one_row_per_line(spark):
     out = S.dedupe_normalized_key(rows)
     assert out.where(F.col("ipp") == "999999999").count() == 3
     assert out.count() == 603
+
+
+def test_addresses_are_chosen_and_nested_where_they_were_moved_to(spark):
+    # made-up rows: one placeholder identifier holds most addresses, and identifier 2 was merged into 1
+    lines = [("9", f"inconnue{' ' * (1 + i % 3)}{i % 4}", f"Ville{i}") for i in range(3000)]
+    lines += [("1", "1 rue A", "Lyon"), ("2", "1 RUE A", "Nice"), ("2", "2 rue B", None), (None, "3 rue C", None), ("5", "4 rue D", None)]
+    schema = "ipp string, ligne_adresse string, code_postal string, ville string, pays string, type_adresse string, date_debut date, date_fin date"
+    rows = spark.createDataFrame([(i, line, None, town, None, None, None, None) for i, line, town in lines], schema)
+    crosswalk = spark.createDataFrame([("9", "9", "ACTIF"), ("1", "1", "ACTIF"), ("2", "1", "DEPRECIE")], "ipp string, ipp_ref string, statut string")
+    found = CO.consolidate_addresses(rows, crosswalk)
+    plan = plan_text(found)
+    assert plan.index("Window") < plan.index("Exchange"), "nested after another shuffle"
+    want = S.nest_addresses(CO.consolidate_address_rows(rows, crosswalk))
+    assert not diff(spark_rows(found), spark_rows(want))
+    assert {r.ipp: len(r.adresses) for r in found.collect()} == {"9": 4, "1": 2}
