@@ -8,6 +8,7 @@ from compare import diff, spark_rows
 from pyspark.sql import functions as F
 
 from patientweave import jobs
+from patientweave.operators import identity as I
 from patientweave.operators import survivorship as S
 from patientweave.plans import consolidate as CO
 from patientweave.sources.extracts import load_sources
@@ -111,6 +112,17 @@ def test_addresses_are_chosen_and_nested_where_they_were_moved_to(spark):
     found = CO.consolidate_addresses(rows, crosswalk)
     plan = plan_text(found)
     assert plan.index("Window") < plan.index("Exchange"), "nested after another shuffle"
+    assert plan.index("Join") < plan.index("Exchange"), "rows of unmerged identifiers move after the look-up"
     want = S.nest_addresses(CO.consolidate_address_rows(rows, crosswalk))
     assert not diff(spark_rows(found), spark_rows(want))
     assert {r.ipp: len(r.adresses) for r in found.collect()} == {"9": 4, "1": 2}
+
+
+def test_only_rows_of_merged_identifiers_move_twice(spark):
+    # made-up rows: identifier 2 was merged into 1, and 3 into itself
+    rows = spark.createDataFrame([("1", "a"), ("2", "b"), ("2", "b"), ("3", "c"), ("4", "d"), (None, "e")], "ipp string, v string")
+    crosswalk = spark.createDataFrame([("1", "1", "ACTIF"), ("2", "1", "DEPRECIE"), ("3", "3", "DEPRECIE")], "ipp string, ipp_ref string, statut string")
+    nested = I.gather_rows(rows, crosswalk).groupBy("ipp").agg(F.sort_array(F.collect_list("v")).alias("v"))
+    plan = plan_text(nested)
+    assert "Exchange" not in plan[: plan.index("Join")], "rows of unmerged identifiers move after the look-up"
+    assert {r.ipp: r.v for r in nested.collect()} == {"1": ["a", "b", "b"], "3": ["c"]}
