@@ -38,6 +38,12 @@ def test_odd_claims(spark):
     assert best_values(df.where("false")).count() == 0
 
 
+def test_claims_of_a_patient_are_compared_where_they_are(spark):
+    df = spark.createDataFrame([("1", "sex", "f", "a"), ("1", "sex", "m", "b"), ("2", "sex", "m", "b")], CLAIMS)
+    plan = best_values(df)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
+
+
 def test_every_known_field_of_a_patient_has_one_value(spark, odd_dir):
     found = jobs.best_patient_values(spark, odd_dir).collect()
     assert found and len({(r.ipp, r.field) for r in found}) == len(found)
