@@ -14,6 +14,7 @@ from patientweave.plans import publication as PB
 from patientweave.plans import versions as V
 from patientweave.session import fixed_dir, run_dir
 from patientweave.sources.extracts import Sources
+from patientweave.sources.sinks import write_bucketed
 
 EMPTY = (None, "", [], {})
 DAY = dt.date(2024, 5, 1)
@@ -94,6 +95,22 @@ def test_updated_publication_equals_a_full_run(spark, folder):
     assert published(PB.apply_changes(updated, changes)) == now
 
 
+def test_only_changes_move_when_a_publication_is_updated(spark):
+    folder = run_dir(spark, "publication-test")
+    rows = spark.createDataFrame([("1", "a"), ("2", "b"), ("3", "c")], "ipp string, fhir_json string")
+    before = write_bucketed(rows, folder, "ipp", f"{folder}/versions/1/resources")
+    assert published(spark.read.parquet(f"{folder}/versions/1/resources")) == {"1": "a", "2": "b", "3": "c"}
+    changes = spark.createDataFrame([("1", "deleted", None), ("3", "updated", "d")], "ipp string, change string, fhir_json string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # the changes are too many to broadcast
+    try:
+        after = PB.apply_changes(before, changes)
+        assert after._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert published(after) == {"2": "b", "3": "d"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_publication_changes_by_hand(spark):
     before = spark.createDataFrame([("1", "a"), ("2", "b"), ("3", "c")], "ipp string, fhir_json string")
     now = spark.createDataFrame([("2", "b"), ("3", "d"), ("4", "e")], "ipp string, fhir_json string")
