@@ -3,6 +3,8 @@ sketch-based estimates."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from compare import diff, spark_rows
 from pyspark.sql import functions as F
@@ -126,3 +128,15 @@ def test_only_rows_of_merged_identifiers_move_twice(spark):
     plan = plan_text(nested)
     assert "Exchange" not in plan[: plan.index("Join")], "rows of unmerged identifiers move after the look-up"
     assert {r.ipp: r.v for r in nested.collect()} == {"1": ["a", "b", "b"], "3": ["c"]}
+
+
+def test_only_the_latest_answers_of_merged_identifiers_move_twice(spark):
+    # made-up rows: identifier 2 was merged into 1, and 4 is not registered
+    day = dt.date(2024, 5, 1)
+    answers = [("1", True, None), ("1", None, day), ("2", False, day), ("2", True, day), ("3", None, None), ("3", False, None), ("4", True, day), (None, True, day)]
+    rows = spark.createDataFrame(answers * 3, "ipp string, opposition boolean, date_recueil date").repartition(5)
+    crosswalk = spark.createDataFrame([("1", "1", "ACTIF"), ("2", "1", "DEPRECIE"), ("3", "3", "ACTIF")], "ipp string, ipp_ref string, statut string")
+    latest = CO.consolidate_objections(rows, crosswalk)
+    plan = plan_text(latest)
+    assert "Exchange" not in plan[: plan.index("Join")], "answers of unmerged identifiers move after the look-up"
+    assert sorted(map(tuple, latest.collect())) == [("1", True, day), ("3", False, None)]
