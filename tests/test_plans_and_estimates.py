@@ -140,3 +140,14 @@ def test_only_the_latest_answers_of_merged_identifiers_move_twice(spark):
     plan = plan_text(latest)
     assert "Exchange" not in plan[: plan.index("Join")], "answers of unmerged identifiers move after the look-up"
     assert sorted(map(tuple, latest.collect())) == [("1", True, day), ("3", False, None)]
+
+
+def test_rows_move_once_if_the_crosswalk_is_broadcast(spark):
+    # made-up rows: identifier 2 was merged into 1
+    rows = spark.createDataFrame([("1", "a"), ("2", "b"), ("3", "c"), (None, "d")], "ipp string, v string")
+    crosswalk = spark.createDataFrame([("1", "1", "ACTIF"), ("2", "1", "DEPRECIE")], "ipp string, ipp_ref string, statut string")
+    nested = I.gather_rows(rows, F.broadcast(crosswalk)).groupBy("ipp").agg(F.sort_array(F.collect_list("v")).alias("v"))
+    plan = plan_text(nested)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "Exchange" not in plan[: plan.index("Join")], "rows move after the look-up"
+    assert {r.ipp: r.v for r in nested.collect()} == {"1": ["a", "b"]}
